@@ -1,0 +1,116 @@
+"""End-to-end loading jobs: landing batches and queued messages into the event table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlake.operators.deliveries import accepted, classify_bodies, dedupe_redelivered, quarantined
+from eventlake.operators.enrich import to_table_rows
+from eventlake.functions.bodies import parse_event
+from eventlake.session import configure, path_exists, run_dir
+from eventlake.sinks.event_table import (
+    partition_manifest,
+    publish_event_table,
+    register_event_table,
+    write_event_table,
+)
+from eventlake.sinks.landing import write_quarantine
+from eventlake.sources.event_table import scan_event_table
+from eventlake.sources.landing import read_landing_area, scan_payloads
+from eventlake.sources.tables import landing_files, queue_messages
+
+
+def load_landing_rows(batches: DataFrame) -> DataFrame:
+    """Event-table rows from landing batches held as rows (batch_key, payload)."""
+    return to_table_rows(scan_payloads(batches).drop("batch_key", "is_corrupt"))
+
+
+def ingest_landing_area(spark: SparkSession, landing_dir: str, table_root: str, table_name: str | None = None) -> DataFrame:
+    """Load a folder of landing files into the partitioned table at ``table_root``; return the table."""
+    configure(spark)
+    rows = to_table_rows(read_landing_area(spark, landing_dir).drop("batch_key", "is_corrupt"))
+    write_event_table(rows, table_root)
+    if table_name:
+        register_event_table(spark, table_name, table_root)
+    return scan_event_table(spark, table_root)
+
+
+def ingest_landing_batch(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, table_name: str = "events_all"
+) -> DataFrame:
+    """Load every landing batch into the partitioned event table, register it, and read it back."""
+    configure(spark)
+    root = table_root or run_dir(spark, "event_table")
+    write_event_table(load_landing_rows(landing_files(spark, data_dir)), root)
+    register_event_table(spark, table_name, root)
+    return scan_event_table(spark, root)
+
+
+def group_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of a landing load: each partition written with its row count."""
+    table = ingest_landing_batch(spark, data_dir)
+    return partition_manifest(table)
+
+
+def messages_to_rows(accepted_deliveries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Event-table rows from deliveries whose body is one JSON object, plus ``extra`` columns."""
+    parsed = accepted_deliveries.select(*extra, parse_event(F.col("body")).alias("e")).select(*extra, "e.*")
+    return to_table_rows(parsed, extra=extra)
+
+
+def messages_to_event_table(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, quarantine_root: str | None = None
+) -> DataFrame:
+    """Check every delivery, load accepted bodies into the table, quarantine the rest.
+
+    The classified deliveries are written twice (table and quarantine), so they are cut off
+    from their lineage with a checkpoint in the shared work area first.
+    """
+    configure(spark)
+    root = table_root or run_dir(spark, "event_table")
+    qroot = quarantine_root or run_dir(spark, "quarantine")
+    classified = classify_bodies(queue_messages(spark, data_dir)).checkpoint()
+    write_quarantine(quarantined(classified), qroot)
+    write_event_table(messages_to_rows(accepted(classified)), root)
+    register_event_table(spark, "events_all", root)
+    return scan_event_table(spark, root)
+
+
+def ingest_messages_once(
+    spark: SparkSession, data_dir: str, table_root: str | None = None, quarantine_root: str | None = None
+) -> DataFrame:
+    """Load each message id at most once across runs, dropping redeliveries and copies.
+
+    The first delivery of each id is kept.  Ids already stored - in the table, whose files
+    carry message_id for this purpose, or in the quarantine - are dropped with an anti join
+    shuffled on the id.  Table and quarantine hold disjoint ids and each is written by one
+    committed Spark job, so a run that fails part way can simply be repeated.
+    """
+    configure(spark)
+    root = table_root or run_dir(spark, "event_table")
+    qroot = quarantine_root or f"{root.rstrip('/')}_quarantine"
+    first = dedupe_redelivered(queue_messages(spark, data_dir)).drop("n_deliveries")
+    ledgers = [
+        spark.read.schema("message_id BIGINT").parquet(p) for p in (root, qroot) if path_exists(spark, p)
+    ]
+    new = first
+    for ledger in ledgers:
+        new = new.join(ledger, "message_id", "left_anti")
+    classified = classify_bodies(new).checkpoint()
+    write_quarantine(quarantined(classified), qroot)
+    write_event_table(messages_to_rows(accepted(classified), extra=("message_id",)), root, extra=("message_id",))
+    return scan_event_table(spark, root)
+
+
+def landing_to_daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole path in one job: load the landing batches into the partitioned table, publish
+    it with its projected view, and count elearn's events per day and type through the view.
+    """
+    configure(spark)
+    root = run_dir(spark, "event_table")
+    write_event_table(load_landing_rows(landing_files(spark, data_dir)), root)
+    view = publish_event_table(spark, root, name="events")
+    return view.groupBy("application", "timestamp_year", "timestamp_month", "timestamp_day", "type").agg(
+        F.count(F.lit(1)).alias("n_events")
+    )
