@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.operators import clustering, volume_models
 from eventlake.operators import event_reports as reports
 from eventlake.operators.enrich import add_date_parts as _add_date_parts
 from eventlake.operators.visibility import DEFAULT_PROJECTION, Projection
@@ -120,3 +121,15 @@ def query_events(
     events = _filter_visible(_events(spark, data_dir)).select(*OUTPUT_COLUMNS)
     events.createOrReplaceTempView(view)
     return run_user_sql(spark, sql, args if args is not None else {"from_year": 2024, "to_year": 2099})
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+    return volume_models.volume_anomalies(_events(spark, data_dir), threshold)
+
+
+def forecast_daily_volume(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:
+    return volume_models.forecast_daily_volume(_events(spark, data_dir), horizon_days)
+
+
+def app_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return clustering.app_profile_clusters(_events(spark, data_dir), k)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.bodies import OBJECT
+from eventlake.operators import clustering
 from eventlake.operators import deliveries as ops
 from eventlake.operators import queue_reports as reports
 from eventlake.operators.batching import assign_batches as _assign_batches
@@ -84,3 +85,9 @@ def assign_batches(spark: SparkSession, data_dir: str, window_seconds: int = 300
     return _assign_batches(ok, window_seconds, cap).select(
         "message_id", "receive_count", "arrival_ts", "window_start", "position", "batch_seq"
     )
+
+
+def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of error events (first deliveries) by message template and top stack frame."""
+    errors = ops.first_delivery_events(_deliveries(spark, data_dir)).where(F.col("canonical_type") == F.lit("Error"))
+    return clustering.error_message_clusters(errors)

@@ -62,13 +62,9 @@ def write_event_table(
     partition overwrite, set by ``eventlake.session.configure``).  ``extra`` columns are stored
     in the files beside timestamp and type.
     """
-    app_dir, too_long = _directory_application(F.col("application"))
-    shaped = rows.withColumns(
-        {"application_name": F.when(too_long, F.col("application")), "application": app_dir}
-    )
     with session_conf(rows.sparkSession, _WRITE_TASKS_CONF if conf is None else conf):
         (
-            shaped.select(*STORED_COLUMNS, "application_name", *extra, *KEYS)
+            storage_shape(rows, extra)
             .hint("rebalance", *KEYS)
             .write.mode(mode)
             .partitionBy(*KEYS)
@@ -76,18 +72,11 @@ def write_event_table(
         )
 
 
-def register_event_table(spark: SparkSession, name: str, root: str) -> str:
-    """Register ``root`` as the external table ``name`` and discover all its partitions.
-
-    Run it again after new partitions are added to make them visible.
-    """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({TABLE_DDL}) USING parquet "
-        f"PARTITIONED BY (application, timestamp_year, timestamp_month, timestamp_day) LOCATION '{root}'"
-    )
-    spark.catalog.recoverPartitions(name)
-    return name
+def storage_shape(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows as stored: timestamp, type, application_name, extra columns, then the partition columns."""
+    app_dir, too_long = _directory_application(F.col("application"))
+    shaped = rows.withColumns({"application_name": F.when(too_long, F.col("application")), "application": app_dir})
+    return shaped.select(*STORED_COLUMNS, "application_name", *extra, *KEYS)
 
 
 def table_rows(spark: SparkSession, table: str) -> DataFrame:

@@ -18,7 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WRITTEN = "batch_key string, n_bytes bigint"
 
 
-def _open_fs(root: str):
+def open_filesystem(root: str):
+    """An Arrow filesystem and base path for a local path or a URI such as s3:// or hdfs://."""
     from pyarrow import fs as pafs
 
     if "://" in root:
@@ -28,7 +29,7 @@ def _open_fs(root: str):
 
 def _write_objects(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _open_fs(root)
+        filesystem, base = open_filesystem(root)
         filesystem.create_dir(base, recursive=True)
         for pdf in batches:
             sizes = []
