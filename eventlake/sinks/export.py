@@ -23,11 +23,18 @@ def export_query_result(result: DataFrame, results_root: str, query_id: str) ->
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
 
 
+# A null value marker no exported text holds, so that only unquoted empty fields read as null
+# and a quoted empty field reads back as empty text.
+_NO_NULL_MARKER = "\u0001"
+
+
 def read_exported(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an export back with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
@@ -36,7 +43,9 @@ def read_exported(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", _NO_NULL_MARKER)
         .option("emptyValue", "")
         .csv(path)
     )
