@@ -46,7 +46,7 @@ def parse_event(body: Column) -> Column:
 
 def _last_value_ci(entries: Column, name: str) -> Column:
     matches = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(name))
-    return F.element_at(matches, -1)["value"]
+    return F.try_element_at(matches, F.lit(-1))["value"]
 
 
 _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]

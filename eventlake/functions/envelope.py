@@ -14,4 +14,4 @@ def wrap_form_envelope(body: Column) -> Column:
 def unwrap_form_envelope(envelope: Column) -> Column:
     """The body carried by an envelope: the decoded MessageBody value, or null."""
     fields = F.str_to_map(envelope, F.lit("&"), F.lit("="))
-    return F.try_url_decode(F.element_at(fields, F.lit("MessageBody")))
+    return F.try_url_decode(F.try_element_at(fields, F.lit("MessageBody")))

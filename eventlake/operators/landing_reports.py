@@ -31,7 +31,7 @@ def _has_trailing_text(payload):
     """
     digest = F.sha2(payload, 256)
     wrapped = F.from_json(F.concat(F.lit("["), payload, F.lit(',"'), digest, F.lit('"]')), "array<string>")
-    clean = F.coalesce((F.size(wrapped) == F.lit(2)) & (F.element_at(wrapped, 2) == digest), F.lit(False))
+    clean = F.coalesce((F.size(wrapped) == F.lit(2)) & (F.try_element_at(wrapped, F.lit(2)) == digest), F.lit(False))
     return ~clean
 
 

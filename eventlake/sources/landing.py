@@ -117,7 +117,7 @@ def list_landing_area(spark: SparkSession, path: str) -> DataFrame:
     """List the files of a landing folder with their sizes and times, without reading their bytes."""
     files = spark.read.format("binaryFile").load(path).drop("content")
     return files.select(
-        F.element_at(F.split("path", "/"), -1).alias("path"),
+        F.try_element_at(F.split("path", "/"), F.lit(-1)).alias("path"),
         F.col("length").cast("bigint").alias("length"),
         F.col("modificationTime").alias("last_modified"),
     )
