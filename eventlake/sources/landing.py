@@ -92,7 +92,7 @@ def read_landing_area(spark: SparkSession, path: str) -> DataFrame:
     key is the file name; is_corrupt is true for every row of a file with a spoilt array or a
     field value that could not be converted.
     """
-    schema = EVENT_SCHEMA.add(T.StructField("_corrupt_record", T.StringType()))
+    schema = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("_corrupt_record", T.StringType())])
     df = spark.read.schema(schema).option("multiLine", True).option("encoding", "UTF-8").json(path)
     return df.select(
         F.col("_metadata.file_name").alias("batch_key"),
