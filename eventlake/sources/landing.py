@@ -85,15 +85,17 @@ def scan_payloads(batches: DataFrame, keep: list[str] | None = None) -> DataFram
     )
 
 
-def read_landing_area(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of landing files, one JSON array per file, with the fixed event schema.
+def read_landing_area(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read folders of landing files, one JSON array per file, with the fixed event schema.
 
+    Several folders are read in one scan (a bag union of their rows, duplicates kept).
     ``multiLine`` makes each file one JSON document, so bodies may contain newlines.  The batch
     key is the file name; is_corrupt is true for every row of a file with a spoilt array or a
     field value that could not be converted.
     """
     schema = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    df = spark.read.schema(schema).option("multiLine", True).option("encoding", "UTF-8").json(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    df = spark.read.schema(schema).option("multiLine", True).option("encoding", "UTF-8").json(paths)
     return df.select(
         F.col("_metadata.file_name").alias("batch_key"),
         "application",
