@@ -49,9 +49,36 @@ def parsed_events(deliveries: DataFrame, keep_data: bool = True) -> DataFrame:
     ).withColumn("canonical_type", normalize_event_type(F.col("type")))
 
 
-def first_delivery_events(deliveries: DataFrame, keep_data: bool = True) -> DataFrame:
-    """The first delivery of each message, when its body is one JSON object, parsed."""
-    return parsed_events(dedupe_redelivered(deliveries).drop("n_deliveries"), keep_data)
+def first_delivery_events(
+    deliveries: DataFrame, keep_data: bool = True, data_keys: list[str] | None = None
+) -> DataFrame:
+    """The first delivery of each message whose body is one JSON object, parsed.
+
+    Every delivery of a message carries the same body, so each delivery is checked and parsed
+    where it is read and only the parsed fields - not the raw body - travel through the shuffle
+    on message_id that picks the first delivery (lowest receive_count, then earliest arrival).
+    ``data_keys`` keeps only those keys of the data map, which narrows the shuffle further.
+    Columns: message_id, arrival_ts, receive_count, application, timestamp, type, [data],
+    canonical_type.
+    """
+    event = parse_event(F.col("body"))
+    fields = [event["application"].alias("application"), event["timestamp"].alias("timestamp"), event["type"].alias("type")]
+    if keep_data:
+        data = event["data"]
+        if data_keys:
+            keys = list(data_keys)
+            data = F.map_filter(data, lambda k, v: k.isin(keys))
+        fields.append(data.alias("data"))
+    names = ["application", "timestamp", "type"] + (["data"] if keep_data else [])
+    row = F.struct("arrival_ts", "receive_count", body_kind(F.col("body")).alias("body_kind"), *fields)
+    first = deliveries.groupBy("message_id").agg(
+        F.min_by(row, F.struct("receive_count", "arrival_ts")).alias("f")
+    )
+    return (
+        first.where(F.col("f.body_kind") == F.lit(OBJECT))
+        .select("message_id", "f.arrival_ts", "f.receive_count", *[F.col(f"f.{n}").alias(n) for n in names])
+        .withColumn("canonical_type", normalize_event_type(F.col("type")))
+    )
 
 
 def decode_typed_events(deliveries: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlake.operators import landing_reports as reports
 from eventlake.operators.enrich import default_empty_data as _default_empty_data
+from eventlake.operators.enrich import to_table_rows
 from eventlake.session import configure
 from eventlake.sources import landing
 from eventlake.sources.tables import event_history, landing_files
@@ -44,3 +44,8 @@ def late_partition_touches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_landing_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reconcile_landing_to_table(_batches(spark, data_dir), event_history(spark, data_dir))
+
+
+def project_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing events as event-table rows: application, timestamp, type and UTC date parts."""
+    return to_table_rows(landing.scan_payloads(_batches(spark, data_dir)).drop("batch_key", "is_corrupt"))

@@ -10,6 +10,7 @@ from eventlake.operators import clustering
 from eventlake.operators import deliveries as ops
 from eventlake.operators import queue_reports as reports
 from eventlake.operators.batching import assign_batches as _assign_batches
+from eventlake.operators.batching import pack_batches
 from eventlake.session import configure
 from eventlake.sources.tables import queue_messages
 
@@ -89,5 +90,14 @@ def assign_batches(spark: SparkSession, data_dir: str, window_seconds: int = 300
 
 def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of error events (first deliveries) by message template and top stack frame."""
-    errors = ops.first_delivery_events(_deliveries(spark, data_dir)).where(F.col("canonical_type") == F.lit("Error"))
+    errors = ops.first_delivery_events(_deliveries(spark, data_dir), data_keys=["message", "stack"]).where(
+        F.col("canonical_type") == F.lit("Error")
+    )
     return clustering.error_message_clusters(errors)
+
+
+def count_batch_records(spark: SparkSession, data_dir: str, window_seconds: int = 300, cap: int = 1000) -> DataFrame:
+    """The record count of every landing batch that packing the accepted deliveries produces."""
+    ok = ops.classify_bodies(_deliveries(spark, data_dir)).where(F.col("body_kind") == F.lit(OBJECT))
+    packed = pack_batches(_assign_batches(ok, window_seconds, cap), window_seconds)
+    return packed.select("batch_key", "window_start", "batch_seq", "n_records")

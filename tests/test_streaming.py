@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventlake.functions.event_types import normalize_event_type
 from eventlake.operators.batching import assign_batches, pack_batches, window_start
 from eventlake.operators.deliveries import accepted, classify_bodies, dedupe_redelivered, parsed_events
 from eventlake.operators.gateway_reports import type_access_log
