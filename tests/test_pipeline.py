@@ -12,11 +12,12 @@ from eventlake.plans import pipeline_jobs
 from eventlake.plans.pipeline_jobs import load_landing_rows
 from eventlake.sources.tables import event_history, landing_files, queue_messages
 
-COLS = ["application", F.unix_micros("timestamp").alias("ts"), "type", "timestamp_year", "timestamp_month", "timestamp_day"]
+def _cols():
+    return ["application", F.unix_micros("timestamp").alias("ts"), "type", "timestamp_year", "timestamp_month", "timestamp_day"]
 
 
 def _same(a, b):
-    a, b = a.select(*COLS), b.select(*COLS)
+    a, b = a.select(*_cols()), b.select(*_cols())
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
