@@ -98,20 +98,28 @@ def table_rows(spark: SparkSession, table: str) -> DataFrame:
     return with_full_names(spark.table(table)).select(*OUTPUT_COLUMNS)
 
 
+# Column order of the registered table: data columns, then the partition columns.
+TABLE_COLUMNS = ["timestamp", "type", *KEYS]
+
+
 def create_projected_view(spark: SparkSession, view: str, table: str, p: Projection = DEFAULT_PROJECTION) -> str:
     """Create the view ``view`` over ``table`` that shows only the projected partitions.
 
     The projection is stated on the partition columns, so queries on the view read only the
     visible partition directories.
     """
-    spark.table(table).where(visible(p)).transform(with_full_names).select(*OUTPUT_COLUMNS).createOrReplaceTempView(view)
+    rows = spark.table(table).where(visible(p)).transform(with_full_names)
+    rows.select(*TABLE_COLUMNS).createOrReplaceTempView(view)
     return view
 
 
 def publish_event_table(
     spark: SparkSession, root: str, name: str = "events", p: Projection = DEFAULT_PROJECTION
 ) -> DataFrame:
-    """Register the table as ``<name>_all`` and the projected view as ``name``; return the view."""
+    """Register the table as ``<name>_all`` and the projected view as ``name``; return the view.
+
+    The view has the table's column order: timestamp, type, then the partition columns.
+    """
     table = register_event_table(spark, f"{name}_all", root)
     create_projected_view(spark, name, table, p)
     return spark.table(name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.event_reports import partition_paths
 from eventlake.operators.visibility import filter_projected_partitions
-from eventlake.plans.pipeline_jobs import ingest_landing_area, load_landing_rows
+from eventlake.plans.loading_jobs import ingest_landing_area, load_landing_rows
 from eventlake.schemas import OUTPUT_COLUMNS
 from eventlake.sinks.event_table import compact_event_table, publish_event_table, rebuild_partitions, write_event_table
 from eventlake.sinks.landing import write_landing_batches
@@ -117,3 +117,23 @@ def test_landing_folder_ingest_equals_row_ingest(spark, sf0001, scratch):
     cols = ["application", F.unix_micros("timestamp").alias("ts"), "type", "timestamp_year", "timestamp_month", "timestamp_day"]
     assert table.select(*cols).exceptAll(direct.select(*cols)).count() == 0
     assert direct.select(*cols).exceptAll(table.select(*cols)).count() == 0
+
+
+def test_user_sql_with_parameters_and_quoted_names(spark, sf0001):
+    from eventlake.plans.event_table_jobs import query_events
+    from eventlake.plans.user_sql import run_user_sql
+
+    counted = query_events(
+        spark, sf0001, "SELECT count(*) AS n FROM events WHERE timestamp_year = :y", {"y": 2024}
+    ).collect()[0].n
+    expected = filter_projected_partitions(_events_table(spark, sf0001)).where("timestamp_year = 2024").count()
+    assert counted == expected
+    saved = run_user_sql(spark, 'SELECT * FROM "events" LIMIT 10', double_quoted_names=True)
+    assert saved.count() == min(10, filter_projected_partitions(_events_table(spark, sf0001)).count())
+    assert spark.conf.get("spark.sql.ansi.doubleQuotedIdentifiers", "false") == "false"
+
+
+def _events_table(spark, data_dir):
+    from eventlake.sources.tables import event_history
+
+    return event_history(spark, data_dir)

@@ -8,8 +8,8 @@ from eventlake.operators import clustering, volume_models
 from eventlake.operators.batching import assign_batches, pack_batches
 from eventlake.operators.deliveries import accepted, classify_bodies, first_delivery_events
 from eventlake.operators.enrich import default_empty_data
-from eventlake.plans import pipeline_jobs
-from eventlake.plans.pipeline_jobs import load_landing_rows
+from eventlake.plans import loading_jobs
+from eventlake.plans.loading_jobs import load_landing_rows
 from eventlake.sources.tables import event_history, landing_files, queue_messages
 
 def _cols():
@@ -27,7 +27,7 @@ def _as_stored(df):
 
 
 def test_messages_to_table_equals_packing_then_loading(spark, sf0001, scratch):
-    table = pipeline_jobs.messages_to_event_table(spark, sf0001, f"{scratch}/t", f"{scratch}/q")
+    table = loading_jobs.messages_to_event_table(spark, sf0001, f"{scratch}/t", f"{scratch}/q")
     ok = accepted(classify_bodies(queue_messages(spark, sf0001))).drop("body_kind")
     via_landing = load_landing_rows(pack_batches(assign_batches(ok)))
     _same(table, _as_stored(via_landing))
@@ -36,15 +36,15 @@ def test_messages_to_table_equals_packing_then_loading(spark, sf0001, scratch):
 
 
 def test_ingest_messages_once_is_repeatable(spark, sf0001, scratch):
-    first = pipeline_jobs.ingest_messages_once(spark, sf0001, f"{scratch}/t").count()
-    again = pipeline_jobs.ingest_messages_once(spark, sf0001, f"{scratch}/t").count()
+    first = loading_jobs.ingest_messages_once(spark, sf0001, f"{scratch}/t").count()
+    again = loading_jobs.ingest_messages_once(spark, sf0001, f"{scratch}/t").count()
     assert first == again
     expected = first_delivery_events(queue_messages(spark, sf0001), keep_data=False).count()
     assert first == expected
 
 
 def test_group_by_partition_manifest(spark, sf0001):
-    manifest = pipeline_jobs.group_by_partition(spark, sf0001)
+    manifest = loading_jobs.group_by_partition(spark, sf0001)
     rows = _as_stored(load_landing_rows(landing_files(spark, sf0001)))
     expected = rows.groupBy("application", "timestamp_year", "timestamp_month", "timestamp_day").agg(
         F.count(F.lit(1)).alias("n_rows")

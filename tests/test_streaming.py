@@ -136,3 +136,20 @@ def test_archive_moves_only_committed_files(spark, sf0001, scratch):
     for name, data in before.items():
         assert open(os.path.join(f"{scratch}/archive", name), "rb").read() == data
     assert scan_event_table(spark, f"{scratch}/table").count() > 0
+
+
+def test_replayed_micro_batch_replaces_its_output(spark, sf0001, scratch):
+    """Running a micro-batch's packing step again leaves the packed batches and files unchanged."""
+    from eventlake.streaming.batch_ledger import read_ledger
+    from eventlake.streaming.jobs import _PACKED, _pack_closed_windows
+
+    folder = _messages_in_files(spark, sf0001, scratch, pieces=3)
+    out, landing = f"{scratch}/out", f"{scratch}/landing"
+    jobs.stream_messages_to_landing(spark, message_stream(spark, folder, max_files_per_trigger=1), out, landing, f"{scratch}/ck")
+    before = read_ledger(spark, f"{out}/packed", _PACKED)
+    last = before.agg(F.max("batch_id")).collect()[0][0]
+    reached = read_ledger(spark, f"{out}/pending", jobs._PENDING).agg(F.max("arrival_ts")).scalar()
+    _pack_closed_windows(spark, out, last, reached, landing, 1000)
+    after = read_ledger(spark, f"{out}/packed", _PACKED)
+    _same(before, after)
+    assert sorted(os.listdir(landing)) == sorted(r.batch_key for r in after.collect())
