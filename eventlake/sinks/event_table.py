@@ -127,19 +127,21 @@ def publish_event_table(
 
 # Target size of compacted files.
 COMPACT_FILE_BYTES = 128 * 1024 * 1024
-# Coalesce and split write tasks by size, so each task writes about one target-sized file.
+# Split a partition larger than the target into target-sized write tasks; small partitions stay
+# whole in one task (the rebalance hashes on the partition columns), and tasks are not merged
+# below the session's parallelism, so small tables are still written by many tasks at once.
 _COMPACT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(COMPACT_FILE_BYTES),
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    **_WRITE_TASKS_CONF,
 }
 
 
 def compact_event_table(spark: SparkSession, root: str, target_root: str, name: str = "events") -> DataFrame:
     """Rewrite the table into few large files per partition and switch readers over at once.
 
-    The rows are rewritten to ``target_root`` with a rebalance whose advisory partition size is
-    the target file size, so a small partition becomes one file and a large one several files
-    of about that size.  The old files are left in place: readers that resolve ``name`` see
+    The rows are rewritten to ``target_root`` with a rebalance on the partition columns whose
+    advisory size is the target file size, so a small partition becomes one file and a large one
+    is split into files of about that size.  The old files are left in place: readers that resolve ``name`` see
     either the old table or, after one catalog update, the new one - never a mix.
     """
     current = with_full_names(spark.read.schema(EVENT_TABLE_SCHEMA).parquet(root))

@@ -116,10 +116,22 @@ def landing_inventory(batches: DataFrame) -> DataFrame:
 
 
 def list_landing_area(spark: SparkSession, path: str) -> DataFrame:
-    """List the files of a landing folder with their sizes and times, without reading their bytes."""
-    files = spark.read.format("binaryFile").load(path).drop("content")
-    return files.select(
-        F.try_element_at(F.split("path", "/"), F.lit(-1)).alias("path"),
-        F.col("length").cast("bigint").alias("length"),
-        F.col("modificationTime").alias("last_modified"),
-    )
+    """List the objects of a landing folder with their sizes and times, without reading them.
+
+    Spark's file listings leave out zero-byte files, which are valid (empty) landing objects,
+    so the folder is listed through the Hadoop filesystem API instead - a metadata listing, as
+    Spark's own file index does on the driver.  Names starting with '_' or '.' are skipped.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    if fs.exists(folder):
+        listing = fs.listStatusIterator(folder)
+        while listing.hasNext():
+            status = listing.next()
+            name = status.getPath().getName()
+            if status.isFile() and not name.startswith(("_", ".")):
+                entries.append((name, int(status.getLen()), int(status.getModificationTime())))
+    listed = spark.createDataFrame(entries, "path string, length bigint, modified_ms bigint")
+    return listed.select("path", "length", F.timestamp_millis("modified_ms").alias("last_modified"))

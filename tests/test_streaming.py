@@ -146,10 +146,11 @@ def test_replayed_micro_batch_replaces_its_output(spark, sf0001, scratch):
     folder = _messages_in_files(spark, sf0001, scratch, pieces=3)
     out, landing = f"{scratch}/out", f"{scratch}/landing"
     jobs.stream_messages_to_landing(spark, message_stream(spark, folder, max_files_per_trigger=1), out, landing, f"{scratch}/ck")
-    before = read_ledger(spark, f"{out}/packed", _PACKED)
-    last = before.agg(F.max("batch_id")).collect()[0][0]
+    packed = read_ledger(spark, f"{out}/packed", _PACKED).drop("window_start")
+    before = sorted(packed.collect())
+    last = max(r.batch_id for r in before)
     reached = read_ledger(spark, f"{out}/pending", jobs._PENDING).agg(F.max("arrival_ts")).scalar()
     _pack_closed_windows(spark, out, last, reached, landing, 1000)
-    after = read_ledger(spark, f"{out}/packed", _PACKED)
-    _same(before, after)
-    assert sorted(os.listdir(landing)) == sorted(r.batch_key for r in after.collect())
+    after = sorted(read_ledger(spark, f"{out}/packed", _PACKED).drop("window_start").collect())
+    assert before == after
+    assert sorted(os.listdir(landing)) == sorted(r.batch_key for r in after)
