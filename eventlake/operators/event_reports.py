@@ -96,8 +96,8 @@ def silent_applications(events: DataFrame, as_of: dt.datetime | None = None, qui
     bound = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     last = dated.where(F.col("timestamp") <= bound).groupBy("application").agg(F.max("timestamp").alias("last_ts"))
     if as_of is None:
-        # A window over the per-application maxima: one row per application, not per event.
-        reference = F.max("last_ts").over(Window.partitionBy())
+        # Scalar subquery over the per-application maxima.
+        reference = last.agg(F.max("last_ts")).scalar()
     else:
         reference = F.lit(as_of).cast("timestamp")
     gap = F.unix_micros(F.col("_as_of")) - F.unix_micros(F.col("last_ts"))

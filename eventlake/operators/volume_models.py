@@ -67,14 +67,20 @@ def forecast_daily_volume(
     else:
         end = F.lit(end_date).cast("date")
     start = F.date_sub(end, history_days - 1)
-    recent = daily.where((F.col("event_date") >= start) & (F.col("event_date") <= end))
-    apps = recent.select("application").distinct()
-    calendar = apps.select("application", F.explode(F.sequence(start, end)).alias("event_date"))
-    filled = calendar.join(recent, ["application", "event_date"], "left").select(
-        "application", "event_date", F.coalesce("n_events", F.lit(0)).cast("double").alias("n")
+    # Null applications are a group too: joins use a null-safe key.
+    app_key = F.coalesce(F.col("application"), F.lit("\u0000null"))
+    recent = (
+        daily.where((F.col("event_date") >= start) & (F.col("event_date") <= end))
+        .withColumn("_app", app_key)
+        .drop("application")
+    )
+    apps = daily.where((F.col("event_date") >= start) & (F.col("event_date") <= end)).select(
+        "application", app_key.alias("_app")
+    ).distinct()
+    calendar = apps.select("_app", "application", F.explode(F.sequence(start, end)).alias("event_date"))
+    filled = calendar.join(recent, ["_app", "event_date"], "left").select(
+        "_app", "application", "event_date", F.coalesce("n_events", F.lit(0)).cast("double").alias("n")
     )
-    # Null applications are a group too: join on a null-safe key.
-    filled = filled.withColumn("_app", F.coalesce(F.col("application"), F.lit("\u0000null")))
     level = filled.groupBy("_app").agg(
         F.avg("n").alias("mean_all"),
         F.avg(F.when(F.col("event_date") > F.date_sub(end, 14), F.col("n"))).alias("mean_recent"),
@@ -83,7 +89,7 @@ def forecast_daily_volume(
     weekday = filled.groupBy("_app", "application", F.dayofweek("event_date").alias("dow")).agg(
         F.avg("n").alias("dow_mean"), F.stddev_samp("n").alias("dow_sd")
     )
-    future = apps.withColumn("_app", F.coalesce(F.col("application"), F.lit("\u0000null"))).select(
+    future = apps.select(
         "_app", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon_days))).alias("forecast_date")
     )
     joined = (

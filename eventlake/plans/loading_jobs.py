@@ -90,13 +90,14 @@ def ingest_messages_once(
     configure(spark)
     root = table_root or run_dir(spark, "event_table")
     qroot = quarantine_root or f"{root.rstrip('/')}_quarantine"
-    first = dedupe_redelivered(queue_messages(spark, data_dir)).drop("n_deliveries")
-    ledgers = [
-        spark.read.schema("message_id BIGINT").parquet(p) for p in (root, qroot) if path_exists(spark, p)
-    ]
+    first = dedupe_redelivered(queue_messages(spark, data_dir)).drop("n_deliveries").checkpoint()
+    lo, hi = first.agg(F.min("message_id"), F.max("message_id")).collect()[0]
     new = first
-    for ledger in ledgers:
-        new = new.join(ledger, "message_id", "left_anti")
+    for path in (root, qroot):
+        if lo is not None and path_exists(spark, path):
+            # Queue ids grow over time: the id range lets Parquet statistics skip older files.
+            stored = spark.read.schema("message_id BIGINT").parquet(path).where(F.col("message_id").between(lo, hi))
+            new = new.join(stored, "message_id", "left_anti")
     classified = classify_bodies(new).checkpoint()
     write_quarantine(quarantined(classified), qroot)
     write_event_table(messages_to_rows(accepted(classified), extra=("message_id",)), root, extra=("message_id",))
