@@ -162,10 +162,6 @@ def rebuild_partitions(new_rows: DataFrame, root: str) -> None:
     write_event_table(new_rows, root, mode="overwrite")
 
 
-def read_event_table(spark: SparkSession, root: str) -> DataFrame:
-    return scan_event_table(spark, root)
-
-
 def partition_manifest(table: DataFrame) -> DataFrame:
     """Rows per stored partition, as a manifest of what a load wrote."""
     return table.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_rows"))
