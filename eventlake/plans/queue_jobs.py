@@ -10,7 +10,7 @@ from eventlake.operators import clustering
 from eventlake.operators import deliveries as ops
 from eventlake.operators import queue_reports as reports
 from eventlake.operators.batching import assign_batches as _assign_batches
-from eventlake.operators.batching import pack_batches
+from eventlake.operators.batching import batch_key
 from eventlake.session import configure
 from eventlake.sources.tables import queue_messages
 
@@ -80,9 +80,19 @@ def wrap_form_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.form_envelopes(_deliveries(spark, data_dir))
 
 
+def _accepted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted deliveries reduced to their ordering keys, checkpointed.
+
+    Numbering reads its input twice (rows and slice counts); the checkpoint holds three narrow
+    columns, so bodies are checked once and the second read is cheap.
+    """
+    ok = ops.classify_bodies(_deliveries(spark, data_dir)).where(F.col("body_kind") == F.lit(OBJECT))
+    return ok.select("message_id", "receive_count", "arrival_ts").checkpoint()
+
+
 def assign_batches(spark: SparkSession, data_dir: str, window_seconds: int = 300, cap: int = 1000) -> DataFrame:
     """Every accepted delivery with its arrival window, position and batch number."""
-    ok = ops.classify_bodies(_deliveries(spark, data_dir)).where(F.col("body_kind") == F.lit(OBJECT))
+    ok = _accepted_keys(spark, data_dir)
     return _assign_batches(ok, window_seconds, cap).select(
         "message_id", "receive_count", "arrival_ts", "window_start", "position", "batch_seq"
     )
@@ -98,6 +108,11 @@ def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_batch_records(spark: SparkSession, data_dir: str, window_seconds: int = 300, cap: int = 1000) -> DataFrame:
     """The record count of every landing batch that packing the accepted deliveries produces."""
-    ok = ops.classify_bodies(_deliveries(spark, data_dir)).where(F.col("body_kind") == F.lit(OBJECT))
-    packed = pack_batches(_assign_batches(ok, window_seconds, cap), window_seconds)
-    return packed.select("batch_key", "window_start", "batch_seq", "n_records")
+    assigned = _assign_batches(_accepted_keys(spark, data_dir), window_seconds, cap)
+    counts = assigned.groupBy("window_start", "batch_seq").agg(F.count(F.lit(1)).alias("n_records"))
+    return counts.select(
+        batch_key(F.col("window_start"), F.col("batch_seq"), window_seconds).alias("batch_key"),
+        "window_start",
+        "batch_seq",
+        "n_records",
+    )

@@ -130,3 +130,11 @@ def test_small_cap_never_exceeded(spark, sf0001):
     w = Window.partitionBy("window_start").orderBy("batch_seq")
     gaps = sizes.withColumn("prev", F.lag("batch_seq").over(w)).where(F.col("prev").isNotNull() & (F.col("batch_seq") != F.col("prev") + 1))
     assert gaps.count() == 0
+
+
+def test_batch_record_counts_match_packing(spark, sf0001):
+    from eventlake.plans.queue_jobs import count_batch_records
+
+    counts = count_batch_records(spark, sf0001).select("batch_key", "n_records")
+    packed = pack_batches(assign_batches(_accepted(spark, sf0001))).select("batch_key", "n_records")
+    assert counts.exceptAll(packed).count() == 0 and packed.exceptAll(counts).count() == 0
