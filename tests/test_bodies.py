@@ -122,6 +122,7 @@ def test_decode_typed_events_matches_python(spark, sf001):
 
 
 def test_decode_last_key_wins(spark):
+    # A made-up body with two spellings of one key.
     df = spark.createDataFrame(
         [(1, 1, '{"type":1,"TYPE":"trace","Application":"x","timestamp":"2024-01-01T05:00:00+10:00"}')],
         "message_id long, receive_count int, body string",
@@ -165,5 +166,6 @@ def test_envelope_round_trip(spark, odd):
     env = form_envelopes(deliveries).join(deliveries, ["message_id", "receive_count"])
     bad = env.where(~unwrap_form_envelope(F.col("envelope")).eqNullSafe(F.col("body")))
     assert bad.count() == 0
+    # Made-up body text covering space, '~', '*', a newline and a non-ASCII letter.
     sample = spark.createDataFrame([(1, 1, "a b~*.-_\n é")], "message_id long, receive_count int, body string")
     assert form_envelopes(sample).collect()[0].envelope == "Action=SendMessage&MessageBody=a+b%7E*.-_%0A+%C3%A9"

@@ -86,6 +86,7 @@ def test_projection_and_publish(spark, scratch):
 
 def test_rebuild_replaces_only_touched_partitions(spark, scratch):
     write_event_table(_rows(spark), f"{scratch}/t")
+    # Made-up replacement rows for one day and for the default partition.
     new = spark.createDataFrame(
         [("elearn", dt.datetime(2024, 1, 5, 11, 0), "Trace", 2024, 1, 5), ("", None, None, None, None, None)], SCHEMA
     )
