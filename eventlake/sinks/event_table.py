@@ -1,7 +1,8 @@
 """Writing, publishing and maintaining the partitioned Parquet event table.
 
 Layout: ``<root>/application=A/timestamp_year=Y/timestamp_month=M/timestamp_day=D/*.parquet``.
-Files hold only timestamp and type; the four partition values live in directory names.
+Files hold timestamp and type (plus application_name, null except for application names too
+long to be a directory name); the four partition values live in directory names.
 Spark escapes special characters in names and files null or empty values under
 ``__HIVE_DEFAULT_PARTITION__`` (read back as null).
 """
