@@ -114,3 +114,44 @@ def reconcile_landing_to_table(batches: DataFrame, table: DataFrame) -> DataFram
         F.coalesce("n_landing", F.lit(0)).cast("bigint").alias("n_landing"),
         F.coalesce("n_table", F.lit(0)).cast("bigint").alias("n_table"),
     ).withColumn("n_diff", F.col("n_table") - F.col("n_landing"))
+
+
+# Lateness buckets in days between an event's stored day and its landing file's day:
+# (label, fewest days, most days); negative days are events dated after their file.
+LATENESS_BUCKETS = [
+    ("future", None, -1),
+    ("same_day", 0, 0),
+    ("1_day", 1, 1),
+    ("2_7_days", 2, 7),
+    ("8_30_days", 8, 30),
+    ("over_30_days", 31, None),
+]
+
+
+def late_event_routing(batches: DataFrame) -> DataFrame:
+    """Where landing files file their events, relative to the file's own UTC day.
+
+    Every event is stored under its own day however late it arrives; this counts, per file day
+    and lateness bucket, the events and the distinct partitions they land in ('undated' for
+    events without a timestamp, which go to the default partition).
+    """
+    rows = stored_rows(batches, ["last_modified"])
+    part_date = F.make_date("timestamp_year", "timestamp_month", "timestamp_day")
+    days = F.datediff(F.to_date("last_modified"), part_date)
+    bucket = F.when(F.col("timestamp_year").isNull(), F.lit("undated"))
+    for label, lo, hi in LATENESS_BUCKETS:
+        if lo is None:
+            cond = days <= hi
+        elif hi is None:
+            cond = days >= lo
+        else:
+            cond = days.between(lo, hi)
+        bucket = bucket.when(cond, F.lit(label))
+    partition = F.concat_ws(
+        "/", F.coalesce("application", F.lit("")), "timestamp_year", "timestamp_month", "timestamp_day"
+    )
+    return (
+        rows.select(F.to_date("last_modified").alias("file_date"), bucket.alias("lateness"), partition.alias("p"))
+        .groupBy("file_date", "lateness")
+        .agg(_count().alias("n_events"), F.count_distinct("p").alias("n_partitions"))
+    )

@@ -49,3 +49,8 @@ def reconcile_landing_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing events as event-table rows: application, timestamp, type and UTC date parts."""
     return to_table_rows(landing.scan_payloads(_batches(spark, data_dir)).drop("batch_key", "is_corrupt"))
+
+
+def route_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing-file day and lateness bucket: events filed and partitions they land in."""
+    return reports.late_event_routing(_batches(spark, data_dir))

@@ -138,3 +138,14 @@ def test_batch_record_counts_match_packing(spark, sf0001):
     counts = count_batch_records(spark, sf0001).select("batch_key", "n_records")
     packed = pack_batches(assign_batches(_accepted(spark, sf0001))).select("batch_key", "n_records")
     assert counts.exceptAll(packed).count() == 0 and packed.exceptAll(counts).count() == 0
+
+
+def test_late_event_routing_counts_every_event(spark, sf001):
+    from eventlake.operators.landing_reports import late_event_routing, late_partition_touches, stored_rows
+
+    batches = landing_files(spark, sf001)
+    routing = late_event_routing(batches)
+    assert routing.agg(F.sum("n_events")).collect()[0][0] == stored_rows(batches).count()
+    late = routing.where(F.col("lateness").isin("1_day", "2_7_days", "8_30_days", "over_30_days"))
+    touches = late_partition_touches(batches)
+    assert late.agg(F.sum("n_events")).collect()[0][0] == touches.agg(F.sum("n_rows")).collect()[0][0]
