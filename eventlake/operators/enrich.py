@@ -40,9 +40,10 @@ def project_output(df: DataFrame, keep_data: bool = False, extra: tuple[str, ...
 def to_table_rows(events: DataFrame, keep_data: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Parsed events (application, timestamp, type, data) to event-table rows.
 
-    The default map for empty data is computed only when ``data`` is kept; otherwise the
-    optimizer drops it with the column.
+    The default map for empty data is computed only when ``data`` is kept; events read
+    without a data column are fine when it is not.
     """
-    return events.transform(add_date_parts).transform(default_empty_data).transform(
-        lambda d: project_output(d, keep_data, extra)
-    )
+    dated = events.transform(add_date_parts)
+    if keep_data:
+        dated = dated.transform(default_empty_data)
+    return dated.transform(lambda d: project_output(d, keep_data, extra))

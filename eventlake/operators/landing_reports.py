@@ -76,7 +76,7 @@ def batch_size_distribution(batches: DataFrame) -> DataFrame:
 def stored_rows(batches: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Rows as the load job stores them: parsed, UTC date parts added, empty application as null."""
     extra = extra or []
-    scanned = scan_payloads(batches, keep=extra)
+    scanned = scan_payloads(batches, keep=extra, keep_data=False)
     rows = add_date_parts(scanned)
     return rows.withColumn("application", F.nullif(F.col("application"), F.lit("")))
 

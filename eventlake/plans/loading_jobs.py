@@ -23,7 +23,7 @@ from eventlake.sources.tables import landing_files, queue_messages
 
 def load_landing_rows(batches: DataFrame) -> DataFrame:
     """Event-table rows from landing batches held as rows (batch_key, payload)."""
-    return to_table_rows(scan_payloads(batches).drop("batch_key", "is_corrupt"))
+    return to_table_rows(scan_payloads(batches, keep_data=False).drop("batch_key", "is_corrupt"))
 
 
 def ingest_landing_area(spark: SparkSession, landing_dir: str, table_root: str, table_name: str | None = None) -> DataFrame:

@@ -17,6 +17,8 @@ from eventlake.schemas import EVENT_SCHEMA
 SCAN_COLUMNS = ["batch_key", "application", "timestamp", "type", "data", "is_corrupt"]
 
 _TYPED = T.ArrayType(EVENT_SCHEMA)
+# The same without data, for readers that do not keep it: the parser then skips those values.
+_TYPED_NO_DATA = T.ArrayType(T.StructType([f for f in EVENT_SCHEMA.fields if f.name != "data"]))
 # Every field as raw text: a field whose raw text is present but whose typed value is null
 # failed conversion, which the file reader reports by flagging the whole file corrupt.
 _RAW = T.ArrayType(
@@ -34,15 +36,16 @@ def _is_blank(payload: Column) -> Column:
     return F.coalesce(F.ltrim(payload, F.lit(" \t\n\r")) == F.lit(""), F.lit(True))
 
 
-def parse_payloads(batches: DataFrame) -> DataFrame:
+def parse_payloads(batches: DataFrame, keep_data: bool = True) -> DataFrame:
     """Add the parse of each payload: ``events``, ``state`` and ``field_error``.
 
     ``events`` is the typed array; ``state`` is 'empty' for a blank payload or ``[]``,
     'spoilt' when the first array is invalid or holds a non-object element, else 'ok';
     ``field_error`` is true when some element has a field value that could not be converted.
-    Everything after the first array is ignored, as the file reader does.
+    Everything after the first array is ignored, as the file reader does.  Without
+    ``keep_data`` the data maps are not built, which leaves the other fields unchanged.
     """
-    typed = F.from_json(F.col("payload"), _TYPED)
+    typed = F.from_json(F.col("payload"), _TYPED if keep_data else _TYPED_NO_DATA)
     raw = F.from_json(F.col("payload"), _RAW)
     parsed = batches.withColumn("events", typed).withColumn("_raw", raw)
     state = (
@@ -50,15 +53,11 @@ def parse_payloads(batches: DataFrame) -> DataFrame:
         .when(F.col("events").isNull() | F.exists("events", lambda e: e.isNull()), F.lit(SPOILT))
         .otherwise(F.lit(OK))
     )
-    bad_field = F.exists(
-        F.zip_with(
-            "events",
-            "_raw",
-            lambda t, r: (r["timestamp"].isNotNull() & t["timestamp"].isNull())
-            | (r["data"].isNotNull() & t["data"].isNull()),
-        ),
-        lambda x: x,
-    )
+    def failed(t, r):
+        bad = r["timestamp"].isNotNull() & t["timestamp"].isNull()
+        return bad | (r["data"].isNotNull() & t["data"].isNull()) if keep_data else bad
+
+    bad_field = F.exists(F.zip_with("events", "_raw", failed), lambda x: x)
     return (
         parsed.withColumn("state", state)
         .withColumn("field_error", F.when(F.col("state") == F.lit(OK), bad_field).otherwise(F.lit(False)))
@@ -66,22 +65,25 @@ def parse_payloads(batches: DataFrame) -> DataFrame:
     )
 
 
-def scan_payloads(batches: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def scan_payloads(batches: DataFrame, keep: list[str] | None = None, keep_data: bool = True) -> DataFrame:
     """One row per array element of each ``(batch_key, payload)`` row.
 
     Columns: batch_key, application, timestamp, type, data, is_corrupt, then the ``keep``
     columns of the batch.  A spoilt payload gives one row with null fields and is_corrupt
     true; a blank payload or ``[]`` gives none.  Runs inside each partition: no shuffle.
+    Without ``keep_data`` the data column is left out and not parsed.
     """
     keep = keep or []
-    parsed = parse_payloads(batches.select("batch_key", "payload", *keep))
+    parsed = parse_payloads(batches.select("batch_key", "payload", *keep), keep_data)
+    element_type = (_TYPED if keep_data else _TYPED_NO_DATA).elementType
     # A spoilt payload becomes a one-element array holding a null event.
-    elements = F.when(F.col("state") == F.lit(SPOILT), F.array(F.lit(None).cast(EVENT_SCHEMA))).otherwise(
+    elements = F.when(F.col("state") == F.lit(SPOILT), F.array(F.lit(None).cast(element_type))).otherwise(
         F.col("events")
     )
     corrupt = (F.col("state") == F.lit(SPOILT)) | F.col("field_error")
+    fields = ["e.application", "e.timestamp", "e.type"] + (["e.data"] if keep_data else [])
     return parsed.select("batch_key", F.explode(elements).alias("e"), corrupt.alias("is_corrupt"), *keep).select(
-        "batch_key", "e.application", "e.timestamp", "e.type", "e.data", "is_corrupt", *keep
+        "batch_key", *fields, "is_corrupt", *keep
     )
 
 
