@@ -12,7 +12,7 @@ from eventlake.operators.batching import BATCH_CAP, WINDOW_SECONDS, assign_batch
 from eventlake.operators.deliveries import classify_bodies
 from eventlake.operators.event_reports import visible_daily_type_counts
 from eventlake.operators.gateway_reports import retain_recent, type_access_log
-from eventlake.session import configure, run_dir
+from eventlake.session import WRITE_TASKS_CONF, configure, run_dir, session_conf
 from eventlake.sinks.export import export_query_result as _export, read_exported
 from eventlake.sinks.landing import read_dated_archive, write_dated_archive, write_landing_batches, write_quarantine
 from eventlake.sources.tables import access_log, event_history, queue_messages
@@ -53,7 +53,8 @@ def access_log_ingest(
     root = table_root or run_dir(spark, "requests")
     kept = retain_recent(type_access_log(access_log(spark, data_dir)), as_of)
     rows = kept.withColumn("request_date", F.to_date("request_ts")).select(*ACCESS_TABLE_COLUMNS)
-    rows.hint("rebalance", "request_date").write.mode("append").partitionBy("request_date").parquet(root)
+    with session_conf(spark, WRITE_TASKS_CONF):
+        rows.hint("rebalance", "request_date").write.mode("append").partitionBy("request_date").parquet(root)
     return spark.read.parquet(root).select(*ACCESS_TABLE_COLUMNS)
 
 

@@ -18,6 +18,11 @@ REQUIRED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Partitioned writes cost per file more than per byte, so small inputs keep several write tasks
+# instead of being coalesced into one task that writes every folder; large inputs are split by
+# the advisory partition size as usual.  Applied around partitioned writes with session_conf.
+WRITE_TASKS_CONF = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 # Settings that help at scale but do not change results.
 TUNING_CONF = {
     "spark.sql.adaptive.enabled": "true",

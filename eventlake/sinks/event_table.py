@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.partition_paths import escape_partition_value
 from eventlake.operators.visibility import DEFAULT_PROJECTION, Projection, visible
-from eventlake.session import session_conf
+from eventlake.session import WRITE_TASKS_CONF, session_conf
 from eventlake.schemas import EVENT_TABLE_SCHEMA, KEYS, OUTPUT_COLUMNS, STORED_COLUMNS
 from eventlake.sources.event_table import scan_event_table, with_full_names
 
@@ -45,9 +45,6 @@ def _directory_application(app):
     return F.when(too_long, F.concat(F.lit("~"), F.sha2(app, 256))).otherwise(app), too_long
 
 
-# Writing a partitioned table costs per file more than per byte, so small inputs keep
-# several write tasks instead of being coalesced into one that writes every directory.
-_WRITE_TASKS_CONF = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def write_event_table(
@@ -63,7 +60,7 @@ def write_event_table(
     partition overwrite, set by ``eventlake.session.configure``).  ``extra`` columns are stored
     in the files beside timestamp and type.
     """
-    with session_conf(rows.sparkSession, _WRITE_TASKS_CONF if conf is None else conf):
+    with session_conf(rows.sparkSession, WRITE_TASKS_CONF if conf is None else conf):
         (
             storage_shape(rows, extra)
             .hint("rebalance", *KEYS)
@@ -133,7 +130,7 @@ COMPACT_FILE_BYTES = 128 * 1024 * 1024
 # below the session's parallelism, so small tables are still written by many tasks at once.
 _COMPACT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(COMPACT_FILE_BYTES),
-    **_WRITE_TASKS_CONF,
+    **WRITE_TASKS_CONF,
 }
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.schemas import MESSAGE_SCHEMA
+from eventlake.session import WRITE_TASKS_CONF, session_conf
 
 # Ship this module's task functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,10 +60,17 @@ def write_landing_batches(batches: DataFrame, root: str) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, root: str, mode: str = "append") -> None:
-    """Store rejected deliveries with their body kind, partitioned by UTC arrival day."""
+    """Store rejected deliveries with their body kind, partitioned by UTC arrival day (rebalanced
+    on the day, so each day gets few files)."""
+    with session_conf(rejected.sparkSession, WRITE_TASKS_CONF):
+        _write_quarantine(rejected, root, mode)
+
+
+def _write_quarantine(rejected: DataFrame, root: str, mode: str) -> None:
     (
         rejected.select(*MESSAGE_SCHEMA.fieldNames(), "body_kind")
         .withColumn("arrival_date", F.to_date("arrival_ts"))
+        .hint("rebalance", "arrival_date")
         .write.mode(mode)
         .partitionBy("arrival_date")
         .parquet(root)
@@ -77,14 +85,21 @@ ARCHIVE_SCHEMA = "message_id BIGINT, arrival_ts TIMESTAMP, body STRING, yyyy STR
 def write_dated_archive(deliveries: DataFrame, root: str, mode: str = "append") -> None:
     """Archive raw deliveries as JSON records in folders yyyy=YYYY/mm=MM/dd=DD of arrival time.
 
-    Nothing is parsed: invalid and null bodies are archived like any other.
+    Nothing is parsed: invalid and null bodies are archived like any other.  A rebalance on the
+    day gives few files per day, and adaptive execution splits a busy day over several tasks.
     """
+    with session_conf(deliveries.sparkSession, WRITE_TASKS_CONF):
+        _write_dated_archive(deliveries, root, mode)
+
+
+def _write_dated_archive(deliveries: DataFrame, root: str, mode: str) -> None:
     ts = F.col("arrival_ts")
     (
         deliveries.select("message_id", "arrival_ts", "body")
         .withColumns(
             {"yyyy": F.date_format(ts, "yyyy"), "mm": F.date_format(ts, "MM"), "dd": F.date_format(ts, "dd")}
         )
+        .hint("rebalance", "yyyy", "mm", "dd")
         .write.mode(mode)
         .option("timestampFormat", _JSON_TS)
         .partitionBy("yyyy", "mm", "dd")
