@@ -26,8 +26,10 @@ MAD_TO_SIGMA = 1.4826
 def volume_anomalies(events: DataFrame, threshold: float = 3.5, min_days: int = 7) -> DataFrame:
     """Application-days whose count departs from the application's median by > threshold robust sigmas.
 
-    The robust z-score is (count - median) / (1.4826 * MAD) over the application's observed
-    days; applications with fewer than ``min_days`` days, or no spread, are not judged.
+    The robust z-score is (count - median) / sigma over the application's observed days, where
+    sigma is 1.4826 * MAD but at least the Poisson spread sqrt(median) (and at least 1), so a
+    steady application with no spread still shows its spikes and drops.  Applications with fewer
+    than ``min_days`` days are not judged.
     """
     daily = daily_counts(events)
     per_app = Window.partitionBy("application")
@@ -37,9 +39,9 @@ def volume_anomalies(events: DataFrame, threshold: float = 3.5, min_days: int =
     with_mad = with_median.withColumn(
         "mad_daily", F.median(F.abs(F.col("n_events") - F.col("median_daily"))).over(per_app)
     )
-    sigma = F.col("mad_daily") * F.lit(MAD_TO_SIGMA)
+    sigma = F.greatest(F.col("mad_daily") * F.lit(MAD_TO_SIGMA), F.sqrt(F.col("median_daily")), F.lit(1.0))
     z = (F.col("n_events") - F.col("median_daily")) / sigma
-    judged = with_mad.where((F.col("n_days") >= min_days) & (F.col("mad_daily") > 0)).withColumn("robust_z", z)
+    judged = with_mad.where(F.col("n_days") >= min_days).withColumn("robust_z", z)
     return judged.where(F.abs("robust_z") >= threshold).select(
         "application",
         "event_date",

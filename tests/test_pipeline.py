@@ -84,3 +84,20 @@ def test_cluster_models_are_sane(spark, sf001):
     with_text = errors.where(F.col("data")["message"].isNotNull() | F.col("data")["stack"].isNotNull()).count()
     assert grouped.agg(F.sum("n_events")).collect()[0][0] == with_text
     assert grouped.select("cluster_id").distinct().count() == grouped.count()
+
+
+def test_volume_models_on_made_up_days(spark):
+    import datetime as dt
+
+    # Made-up events: 10 a day for 28 days, 80 on one extra day, for one application.
+    start = dt.datetime(2024, 3, 1, 12, 0)
+    rows = [("a", start + dt.timedelta(days=d, minutes=i), "Trace") for d in range(28) for i in range(10)]
+    rows += [("a", start + dt.timedelta(days=28, minutes=i), "Trace") for i in range(80)]
+    events = spark.createDataFrame(rows, "application string, timestamp timestamp, type string")
+    flagged = volume_models.volume_anomalies(events).collect()
+    assert [(r.event_date, r.direction) for r in flagged] == [(dt.date(2024, 3, 29), "spike")]
+    steady = events.where(F.to_date("timestamp") < F.lit("2024-03-29"))
+    forecast = volume_models.forecast_daily_volume(steady, horizon_days=7, history_days=28, end_date=dt.date(2024, 3, 28))
+    got = forecast.collect()
+    assert len(got) == 7 and all(abs(r.n_expected - 10.0) < 1e-9 for r in got)
+    assert min(r.forecast_date for r in got) == dt.date(2024, 3, 29)
