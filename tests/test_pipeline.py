@@ -101,3 +101,18 @@ def test_volume_models_on_made_up_days(spark):
     got = forecast.collect()
     assert len(got) == 7 and all(abs(r.n_expected - 10.0) < 1e-9 for r in got)
     assert min(r.forecast_date for r in got) == dt.date(2024, 3, 29)
+
+
+def test_error_clusters_merge_wording_variants(spark):
+    import datetime as dt
+
+    # Made-up error events: two messages that differ only in numbers and ids, and one other.
+    t = dt.datetime(2024, 4, 1)
+    rows = [
+        ("a", t, {"message": "Timeout after 30s on job 7f3a9c21ee", "stack": "  at mod3.fn7 (bundle.2.js:10:4)\n  at x"}),
+        ("b", t, {"message": "Timeout after 45s on job 0b12cd34ef", "stack": "at mod9.fn1 (bundle.8.js:99:1)"}),
+        ("a", t, {"message": "Permission denied", "stack": None}),
+    ]
+    events = spark.createDataFrame(rows, "application string, timestamp timestamp, data map<string,string>")
+    got = sorted((r.n_events, r.n_applications, r.n_variants) for r in clustering.error_message_clusters(events).collect())
+    assert got == [(1, 1, 1), (2, 2, 2)]
