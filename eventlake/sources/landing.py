@@ -104,10 +104,20 @@ def read_landing_area(spark: SparkSession, path: str | list[str]) -> DataFrame:
         "timestamp",
         "type",
         "data",
-        F.col("_corrupt_record").isNotNull().alias("is_corrupt"),
+        corrupt_flag().alias("is_corrupt"),
     )
 
 
+def corrupt_flag():
+    """True for rows of a file with a spoilt array or a field value that could not be converted.
+
+    The JSON reader checks only the fields it reads, and Spark drops unread fields from the scan,
+    so the flag refers to every event field: asking for it keeps them all in the scan.
+    """
+    fields = F.array(*[F.col(f.name).isNull() for f in EVENT_SCHEMA.fields])
+    return F.when(F.array_size(fields) > 0, F.col("_corrupt_record").isNotNull())
+
+
 def landing_inventory(batches: DataFrame) -> DataFrame:
     """List every landing object with its UTF-8 byte size and write time: path, length, last_modified."""
     return batches.select(

@@ -149,3 +149,14 @@ def test_late_event_routing_counts_every_event(spark, sf001):
     late = routing.where(F.col("lateness").isin("1_day", "2_7_days", "8_30_days", "over_30_days"))
     touches = late_partition_touches(batches)
     assert late.agg(F.sum("n_events")).collect()[0][0] == touches.agg(F.sum("n_rows")).collect()[0][0]
+
+
+def test_several_landing_folders_read_as_one_bag(spark, sf0001, scratch):
+    batches = landing_files(spark, sf0001)
+    first, second = batches.randomSplit([1.0, 1.0], seed=3)
+    for part, folder in ((first, "a"), (second, "b")):
+        write_landing_batches(part, f"{scratch}/{folder}").write.format("noop").mode("overwrite").save()
+    both = read_landing_area(spark, [f"{scratch}/a", f"{scratch}/b"])
+    cols = ["batch_key", "application", F.unix_micros("timestamp").alias("ts"), "type", "is_corrupt"]
+    direct = scan_payloads(batches).select(*cols)
+    assert both.select(*cols).exceptAll(direct).count() == 0 and direct.exceptAll(both.select(*cols)).count() == 0
