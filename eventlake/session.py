@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -40,52 +39,46 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _conf(spark: SparkSession, key: str) -> str | None:
-    value = spark.conf.get(key, None)
-    if value:
-        return value
-    return spark.sparkContext.getConf().get(key, None)
-
-
 def workspace(spark: SparkSession) -> str:
     """Shared folder for job output and lineage cuts.
 
-    It is ``spark.checkpoint.dir`` as the cluster sets it.  Only a local session without that
-    setting gets a fresh folder of its own, because there the driver and the executors share
-    one machine; a cluster session without it is an error.
+    It is ``spark.checkpoint.dir`` as the cluster sets it, or the folder given to
+    ``setCheckpointDir``.  Only a local session without either gets a fresh folder of its own,
+    because there the driver and the executors share one machine; a cluster session without
+    it is an error.
     """
-    root = _conf(spark, "spark.checkpoint.dir")
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    root = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and current.isDefined():
+        return str(current.get()).rstrip("/")
     if not root:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
-    if root:
-        root = str(root).rstrip("/")
-        if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-            spark.sparkContext.setCheckpointDir(root)
-        return root
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="eventlake-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+        if not (context.master or "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="eventlake-")
+    if current.isEmpty():
+        context.setCheckpointDir(root)
+    return str(root).rstrip("/")
+
+
+def _filesystem(spark: SparkSession, path: str):
+    """Hadoop's filesystem and path object for ``path``, which may lack a scheme."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the workspace for one run of one job."""
     path = f"{workspace(spark)}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    filesystem, hpath = _filesystem(spark, path)
+    filesystem.mkdirs(hpath)
     return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any filesystem Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    filesystem, hpath = _filesystem(spark, path)
+    return bool(filesystem.exists(hpath))
 
 
 @contextmanager

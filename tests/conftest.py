@@ -7,7 +7,6 @@ copy with nulls and repeated keys, when present).
 from __future__ import annotations
 
 import os
-import tempfile
 import time
 
 import pytest
@@ -36,8 +35,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventlake-tests-"))
     from eventlake.session import configure
 
     configure(session)
