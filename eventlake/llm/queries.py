@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.llm.byte_bpe import token_digests
+from eventlake.llm.decontaminate import contamination_report
 from eventlake.llm.hilbert_shards import shard_documents
+from eventlake.llm.language_model import classify_quality
 from eventlake.llm.quality_rules import judge_quality
+from eventlake.llm.repeated_passages import passage_report
 from eventlake.llm.simhash import near_duplicates
 from eventlake.session import configure
 from eventlake.sources.tables import read_table
@@ -40,3 +43,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training shards of equal row counts along a Hilbert curve through the metadata."""
     return shard_documents(_documents(spark, data_dir))
+
+
+def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under the model of trusted text, and whether it is kept."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", "lang")
+    return classify_quality(docs, read_table(spark, data_dir, "labels")).select(
+        "doc_id", "lang", "perplexity", "threshold", "kept"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    return contamination_report(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeated passages cover."""
+    return passage_report(_documents(spark, data_dir))
