@@ -27,7 +27,8 @@ SYMBOLS = 32
 CAPITAL, FOREIGN, DIGIT, SPACE, MARK, OTHER = range(26, 32)
 ALL_LANGUAGES = "*"
 LANGUAGE_SHARE = 0.01  # of the trusted n-grams for a model of its own: at most 100 models of 4 MB
-QUANTILE = 0.995  # of the trusted documents' perplexities in a language
+QUANTILE = 0.99  # of the trusted documents' perplexities in a language
+HEADROOM = 1.2  # text that the model was not counted on is less likely than trusted text
 _CONTINUED = 255
 
 
@@ -168,7 +169,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     """``docs`` with perplexity, threshold and kept.
 
     Trusted text is that of documents labelled good and not toxic.  A document is kept if its
-    perplexity is at most the given quantile of the trusted documents' in its language.  Null
+    perplexity is at most ``HEADROOM`` times the given quantile of the trusted documents' in its
+    language.  Null
     and empty texts are rejected; without any trusted text all others are kept.  Null and rare
     languages use the model and threshold of all languages.  All columns of ``docs`` stay, and
     ones named like the new ones are replaced.
@@ -177,7 +179,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     trusted = stored(docs.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi"), "trusted-text")
     models = train_language_models(trusted)
     scores = stored(score_documents(trusted, models).select("lang", "perplexity"), "trusted-perplexities")
-    highest = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
+    highest = (F.percentile_approx("perplexity", quantile, 10_000) * HEADROOM).alias("threshold")
     own = scores.where(F.col("lang").isin([name for name in models if name != ALL_LANGUAGES]))
     limits = {row.lang: row.threshold for row in own.groupBy("lang").agg(highest).collect()}
     limits[ALL_LANGUAGES] = scores.agg(highest).first().threshold
