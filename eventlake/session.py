@@ -61,7 +61,7 @@ def workspace(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem_of(spark: SparkSession, path: str):
     """Hadoop's filesystem and path object for ``path``, which may lack a scheme."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -70,14 +70,14 @@ def _filesystem(spark: SparkSession, path: str):
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the workspace for one run of one job."""
     path = f"{workspace(spark)}/{name}/{uuid.uuid4().hex}"
-    filesystem, hpath = _filesystem(spark, path)
+    filesystem, hpath = filesystem_of(spark, path)
     filesystem.mkdirs(hpath)
     return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any filesystem Spark can reach."""
-    filesystem, hpath = _filesystem(spark, path)
+    filesystem, hpath = filesystem_of(spark, path)
     return bool(filesystem.exists(hpath))
 
 
