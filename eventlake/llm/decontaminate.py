@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from eventlake.llm.frames import lower_ascii, stored
+from eventlake.llm.frames import broadcast_if_small, lower_ascii, stored
 
 WINDOW_WORDS = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -23,11 +23,6 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most so many rows; joined by shuffle beyond."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
-
-
 def item_windows(benchmark: DataFrame) -> DataFrame:
     """Distinct windows of the items: ``window`` (array of words) and ``items``, their ids.
 
@@ -46,7 +41,7 @@ def _rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     placed = windows.select("window", F.posexplode("window").alias("offset", "token"))
     vocabulary = stored(placed.select("token").distinct(), "benchmark-words")
     tokens = docs.select(F.explode(text_words(F.col("text"))).alias("token"))
-    counts = tokens.join(_sized(vocabulary, BROADCAST_WINDOWS), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    counts = tokens.join(broadcast_if_small(vocabulary, BROADCAST_WINDOWS), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     ranked = placed.join(counts, "token", "left").groupBy("window")
     rarest = ranked.agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "token", "offset")).alias("r"))
     return windows.join(rarest, "window").select("window", "items", "r.token", "r.offset")
@@ -70,7 +65,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     before = F.least(F.col("at"), F.lit(reach))
     around = F.slice("words", F.col("at") - before + 1, before + WINDOW_WORDS)
     places = places.select("__key", "__text", "at", "token", before.alias("before"), around.alias("around"))
-    found = places.join(_sized(windows, BROADCAST_WINDOWS), "token").where(
+    found = places.join(broadcast_if_small(windows, BROADCAST_WINDOWS), "token").where(
         (F.col("before") >= F.col("offset"))
         & (F.size("around") >= F.col("before") - F.col("offset") + F.size("window"))
     )

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.frames import stored
+from eventlake.llm.frames import broadcast_if_small, stored
 from eventlake.llm.text_batches import joined, slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,6 +29,7 @@ ALL_LANGUAGES = "*"
 LANGUAGE_SHARE = 0.01  # of the trusted n-grams for a model of its own: at most 100 models of 4 MB
 QUANTILE = 0.99  # of the trusted documents' perplexities in a language
 HEADROOM = 1.2  # text that the model was not counted on is less likely than trusted text
+BROADCAST_LABELS = 1_000_000  # document ids, about 20 MB
 _CONTINUED = 255
 
 
@@ -175,7 +176,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     languages use the model and threshold of all languages.  All columns of ``docs`` stay, and
     ones named like the new ones are replaced.
     """
-    good = labels.where("quality = 1 and toxic = 0").select("doc_id")
+    good = broadcast_if_small(labels.where("quality = 1 and toxic = 0").select("doc_id"), BROADCAST_LABELS)
     trusted = stored(docs.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi"), "trusted-text")
     models = train_language_models(trusted)
     scores = stored(score_documents(trusted, models).select("lang", "perplexity"), "trusted-perplexities")

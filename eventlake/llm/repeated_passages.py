@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.frames import stored
+from eventlake.llm.frames import discard, stored
 from eventlake.llm.text_batches import joined, slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -137,12 +137,13 @@ def _refine(width: int, finer: int):
 
 
 def _settle(named: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Ranges that repeat as a whole, and ranges to look at more closely.
+    """Ranges that repeat as a whole, and ranges to look at more closely; uses ``named`` up.
 
     Of ranges with equal names one goes on for all, if others share only their inner part.
     """
     inner = named.groupBy("inner").agg(F.count(F.lit(1)).alias("n"), (F.min("outer") != F.max("outer")).alias("split"))
     shared = stored(named.join(inner.where("n > 1").drop("n"), "inner"), "shared-ranges")
+    discard(named)
     groups = shared.groupBy("inner", "outer", "split").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start")).alias("one"))
     repeated = shared.join(groups.where("n > 1").select("inner", "outer"), ["inner", "outer"])
     repeated = repeated.select("row", "start", (F.col("start") + width - 1 + PASSAGE).alias("end"))
