@@ -142,7 +142,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 def _shares(counts: str) -> Column:
     total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x)
-    return F.transform(counts, lambda x: x / total)
+    return F.transform(counts, lambda x: F.coalesce(F.try_divide(x, total), F.lit(0.0)))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:

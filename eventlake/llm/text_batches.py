@@ -11,11 +11,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about a megabyte of text (a longer text alone)."""
+    """The rows of ``batches`` in pieces of about half a megabyte of text (a longer text alone)."""
     for batch in batches:
         if not batch.num_rows:
             continue
