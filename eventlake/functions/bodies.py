@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventlake.functions.event_types import normalize_event_type
-from eventlake.schemas import EVENT_SCHEMA
+from eventlake.functions.timestamps import STARTS_WITH_DATE
+from eventlake.schemas import EVENT_SCHEMA, STRICT_JSON
 
 OBJECT = "object"
 NON_OBJECT = "non_object"
@@ -41,7 +42,7 @@ def parse_event(body: Column) -> Column:
     Keys match case-sensitively, unknown keys are ignored, scalars become text, a JSON number
     timestamp is epoch seconds and an unparseable field value becomes null.
     """
-    return F.from_json(body, EVENT_SCHEMA)
+    return F.from_json(body, EVENT_SCHEMA, STRICT_JSON)
 
 
 def _last_value_ci(entries: Column, name: str) -> Column:
@@ -67,7 +68,10 @@ def decode_typed_event(body: Column) -> Column:
         return F.schema_of_variant(v) == F.lit("STRING")
 
     application = F.when(is_string(app_v), F.variant_get(app_v, "$", "string"))
-    timestamp = F.when(is_string(ts_v), F.try_variant_get(ts_v, "$", "timestamp"))
+    timestamp = F.when(
+        is_string(ts_v) & F.variant_get(ts_v, "$", "string").rlike(STARTS_WITH_DATE),
+        F.try_variant_get(ts_v, "$", "timestamp"),
+    )
     type_text = (
         F.when(is_string(type_v), F.variant_get(type_v, "$", "string"))
         .when(F.schema_of_variant(type_v).isin(_INTEGRAL), F.variant_get(type_v, "$", "bigint").cast("string"))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Declared wire format of event times: UTC with exactly three fraction digits and a literal Z.
 WIRE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+# A time of day alone names no instant, though Spark would take it as one of today.
+STARTS_WITH_DATE = r"^\s*[+-]?[0-9]{4,}(-|\s*$)"
 _WIRE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
 
 
@@ -15,7 +17,9 @@ def timestamp_text(body: Column) -> Column:
 
 def lenient_timestamp(body: Column) -> Column:
     """The 'timestamp' value parsed as the landing reader does (ISO text, date, epoch seconds)."""
-    return F.from_json(body, "struct<timestamp:timestamp>")["timestamp"]
+    parsed = F.from_json(body, "struct<timestamp:timestamp>")["timestamp"]
+    text = timestamp_text(body)
+    return F.when(text.rlike(STARTS_WITH_DATE) | text.rlike(r"^-?[0-9]+$"), parsed)
 
 
 def strict_timestamp(text: Column) -> Column:

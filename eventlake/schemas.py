@@ -35,6 +35,9 @@ EVENT_TABLE_SCHEMA = T.StructType(
 )
 
 # One delivery of a queued message.
+# Parser options: JSON as its standard has it, without single quotes or NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("message_id", T.LongType()),

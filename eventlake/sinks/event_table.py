@@ -82,6 +82,8 @@ def register_event_table(spark: SparkSession, name: str, root: str) -> str:
 
     Run it again after new partitions are added to make them visible.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; registering would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({TABLE_DDL}) USING parquet "

@@ -31,23 +31,19 @@ def day_key(year, month, day):
 def limit_to_days(df: DataFrame, from_day: dt.date | None, to_day: dt.date | None) -> DataFrame:
     """Keep rows whose stored date parts form a real date in [from_day, to_day].
 
-    The bounds are also stated on each partition column, so the scan reads only the
-    partitions that can hold such dates.
+    An absent bound leaves that side open, however far the stored years reach.  The bounds are
+    stated on the partition columns, so the scan reads only partitions that can hold such dates.
     """
     if from_day is None and to_day is None:
         return df
-    lo = from_day or dt.date.min
-    hi = to_day or dt.date.max
     y, m, d = F.col("timestamp_year"), F.col("timestamp_month"), F.col("timestamp_day")
     key = day_key(y, m, d)
-    cond = (
-        y.between(lo.year, hi.year)
-        & m.between(1, 12)
-        & d.between(1, 31)
-        & key.between(day_key(lo.year, lo.month, lo.day), day_key(hi.year, hi.month, hi.day))
-    )
-    date = stored_date(df)
-    return df.where(cond).where(date.isNotNull() & date.between(F.lit(lo), F.lit(hi)))
+    cond = m.between(1, 12) & d.between(1, 31) & stored_date(df).isNotNull()
+    if from_day is not None:
+        cond &= (y >= from_day.year) & (key >= day_key(from_day.year, from_day.month, from_day.day))
+    if to_day is not None:
+        cond &= (y <= to_day.year) & (key <= day_key(to_day.year, to_day.month, to_day.day))
+    return df.where(cond)
 
 
 def with_full_names(df: DataFrame) -> DataFrame:

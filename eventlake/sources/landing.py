@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.schemas import EVENT_SCHEMA
+from eventlake.schemas import EVENT_SCHEMA, STRICT_JSON
 
 SCAN_COLUMNS = ["batch_key", "application", "timestamp", "type", "data", "is_corrupt"]
 
@@ -45,8 +45,8 @@ def parse_payloads(batches: DataFrame, keep_data: bool = True) -> DataFrame:
     Everything after the first array is ignored, as the file reader does.  Without
     ``keep_data`` the data maps are not built, which leaves the other fields unchanged.
     """
-    typed = F.from_json(F.col("payload"), _TYPED if keep_data else _TYPED_NO_DATA)
-    raw = F.from_json(F.col("payload"), _RAW)
+    typed = F.from_json(F.col("payload"), _TYPED if keep_data else _TYPED_NO_DATA, STRICT_JSON)
+    raw = F.from_json(F.col("payload"), _RAW, STRICT_JSON)
     parsed = batches.withColumn("events", typed).withColumn("_raw", raw)
     state = (
         F.when(_is_blank(F.col("payload")) | (F.size("events") == 0), F.lit(EMPTY))
@@ -97,7 +97,7 @@ def read_landing_area(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     schema = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("_corrupt_record", T.StringType())])
     paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.schema(schema).option("multiLine", True).option("encoding", "UTF-8").json(paths)
+    df = spark.read.schema(schema).options(multiLine=True, **STRICT_JSON).option("encoding", "UTF-8").json(paths)
     return df.select(
         F.col("_metadata.file_name").alias("batch_key"),
         "application",

@@ -33,7 +33,7 @@ PAYLOADS = [
     ("twoarrays", f"[{G}][{G}]", 1, "trailing"),
     ("trailing", f"[{G}] junk", 1, "trailing"),
     ("spaces", f"  [{G}]  \n", 1, "ok"),
-    ("single", "[{'application':'sq'}]", 1, "ok"),
+    ("single", "[{'application':'sq'}]", 1, "spoilt"),
 ]
 
 
@@ -55,7 +55,7 @@ def test_scan_rules(spark):
     assert by_key["nope"][1].application == "b" and by_key["nope"][1].timestamp is None
     assert by_key["oops"][0].application is None and by_key["oops"][0].is_corrupt
     assert by_key["caps"][0].application is None and not by_key["caps"][0].is_corrupt
-    assert by_key["single"][0].application == "sq"
+    assert by_key["single"][0].application is None and by_key["single"][0].is_corrupt
     assert "zero" not in by_key and "emptyarr" not in by_key
 
 
