@@ -1,189 +1,175 @@
 """Quality classifier: perplexity under a Kneser-Ney n-gram model of trusted text.
 
-The model's symbols are 32 classes of characters, so an n-gram table has at most ``32**ORDER``
-entries however much text it was counted on.
+N-grams are sequences of ``ORDER`` bytes.  Documents are dealt into blocks of bounded size.
+Every block lists its different n-grams with their counts in trusted text; these lists are
+summed by n-gram, turned into probabilities by joins on the n-gram, and joined back to the
+blocks.  The tables grow with the text, and no task or broadcast holds all of one.
 """
 
 from __future__ import annotations
 
-import string
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.llm.frames import broadcast_if_small, stored
 from eventlake.llm.text_batches import joined, slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ORDER = 4
-SYMBOLS = 32
-CAPITAL, FOREIGN, DIGIT, SPACE, MARK, OTHER = range(26, 32)
-ALL_LANGUAGES = "*"
-LANGUAGE_SHARE = 0.01  # of the trusted n-grams for a model of its own: at most 100 models of 4 MB
-QUANTILE = 0.99  # of the trusted documents' perplexities in a language
-HEADROOM = 1.2  # text that the model was not counted on is less likely than trusted text
-BROADCAST_LABELS = 1_000_000  # document ids, about 20 MB
-_CONTINUED = 255
-
-
-def _symbols() -> np.ndarray:
-    """Symbol of every byte; bytes that continue a character have none."""
-    table = np.full(256, OTHER, np.uint8)
-    for values, symbol in (
-        (string.ascii_uppercase.encode(), CAPITAL),
-        (string.digits.encode(), DIGIT),
-        (string.whitespace.encode(), SPACE),
-        (b".,;:'\"!?()-", MARK),
-        (range(0xC0, 0x100), FOREIGN),
-        (range(0x80, 0xC0), _CONTINUED),
-    ):
-        table[list(values)] = symbol
-    table[list(string.ascii_lowercase.encode())] = range(26)
-    return table
-
-
-def text_ngrams(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """N-gram ending at each character of the texts, as one number, with the text's position.
-
-    The characters in front of a text count as white space.
+ORDER = 5
+BLOCK_BYTES = 8 << 20  # text that one task counts or scores at a time; a longer text is alone
+HELD_OUT = 5  # one of so many trusted texts sets the thresholds and is not counted
+QUANTILE = 0.99  # of the held-out documents' perplexities in a language
+HEADROOM = 1.2  # clean text may be a little less usual than all but the last of them
+LEAST_DOCUMENTS = 100  # held out in a language for a threshold of its own
+BROADCAST_ROWS = 1_000_000  # document ids or languages, about 20 MB
+_COUNTS = pa.schema([("block", pa.int64()), ("ngram", pa.int64()), ("n", pa.int64())])
+
+
+def text_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """N-gram ending at each byte of the texts, as one number, with the text's position.
+
+    Line breaks stand in front of a text's first byte.
     """
     raw, offsets = joined(texts)
-    kinds = symbols[raw]
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))[kinds != _CONTINUED]
-    padded = np.full(len(owner) + (ORDER - 1) * len(texts), SPACE, np.int32)
-    places = np.arange(len(owner)) + (ORDER - 1) * (owner + 1)
-    padded[places] = kinds[kinds != _CONTINUED]
-    grams = np.zeros(len(owner), np.int32)
-    for back in range(ORDER - 1, -1, -1):
-        grams = grams * SYMBOLS + padded[places - back]
-    return grams, owner
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    symbols, totals = _symbols(), {}
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        for lang, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_pydict(
-                {"lang": pa.array([lang] * len(seen), pa.string()), "ngram": seen.astype(np.int32), "n": counts[seen]}
-            )
-        totals.clear()
-
-    for batch in slices(batches):
-        grams, owner = text_ngrams(batch.column("text"), symbols)
-        langs = np.array([lang or ALL_LANGUAGES for lang in batch.column("lang").to_pylist()], object)
-        for lang in set(langs):
-            counts = np.bincount(grams[(langs == lang)[owner]], minlength=SYMBOLS**ORDER)
-            totals[lang] = totals[lang] + counts if lang in totals else counts
-        if len(totals) > 16:
-            yield from flush()
-    yield from flush()
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of an n-gram's last symbol after the others, for every n-gram.
-
-    ``counts`` has one axis per symbol.  Shorter n-grams count the different symbols seen in
-    front of them; n-grams seen once, twice and more often lose a discount each, which is
-    spread over the shorter n-grams' probabilities.
-    """
-    if counts.ndim == 0:
-        return np.array(1 / SYMBOLS)
-    lower = kneser_ney((counts > 0).sum(0) if counts.ndim > 1 else np.array(0))
-    seen = [max(int((counts == k).sum()), 1) for k in range(1, 5)]
+    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    places = np.arange(len(raw)) + (ORDER - 1) * (owner + 1)
+    padded = np.full(len(raw) + (ORDER - 1) * len(texts), ord("\n"), np.int64)
+    padded[places] = raw
+    grams = np.zeros(len(padded), np.int64)
+    for back in range(ORDER):
+        grams[back:] |= padded[: len(padded) - back] << (8 * back)
+    return grams[places], owner
+
+
+def _count(block: pa.Table) -> pa.Table:
+    """The different n-grams of a block, with their counts in the texts to learn from."""
+    grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for batch in slices(block.to_batches()):
+        found, owner = text_ngrams(batch.column("text"))
+        learn = batch.column("learn").to_numpy(zero_copy_only=False)
+        for part, weight in ((found[learn[owner]], 1), (found[~learn[owner]], 0)):
+            seen, n = np.unique(part, return_counts=True)
+            grams.append(seen)
+            counts.append(n * weight)
+    ngram, position = np.unique(np.concatenate(grams), return_inverse=True)
+    n = np.bincount(position, np.concatenate(counts), len(ngram)).astype(np.int64)
+    return pa.table([np.full(len(ngram), block["block"][0].as_py()), ngram, n], schema=_COUNTS)
+
+
+def _discounts(level: DataFrame) -> list[float]:
+    """What n-grams seen once, twice and more often give up for unseen ones."""
+    seen = [max(n, 1) for n in level.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()]
     share = seen[0] / (seen[0] + 2 * seen[1])
-    discounts = np.array([0.0] + [np.clip(k - (k + 1) * share * seen[k] / seen[k - 1], 0.1, k - 0.1) for k in (1, 2, 3)])
-    taken = discounts[np.minimum(counts, 3)]
-    total = counts.sum(-1, keepdims=True)
-    spread = taken.sum(-1, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mixed = (counts - taken + spread * lower) / total
-    return np.where(total > 0, mixed, lower)
+    return [min(max(k - (k + 1) * share * seen[k] / seen[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
 
 
-def _estimate(counts: pd.DataFrame) -> pd.DataFrame:
-    table = np.zeros(SYMBOLS**ORDER, np.int64)
-    table[counts["ngram"]] = counts["n"]
-    logs = np.log(kneser_ney(table.reshape((SYMBOLS,) * ORDER))).astype(np.float32)
-    return pd.DataFrame({"lang": counts["lang"].iloc[:1], "logs": [logs.tobytes()]})
+def _suffix(length: int) -> Column:
+    return F.col("ngram").bitwiseAND(F.lit((1 << 8 * length) - 1))
 
 
-def train_language_models(trusted: DataFrame) -> dict[str, bytes]:
-    """Log-probabilities of all n-grams by language, counted on all of ``trusted`` (text, lang).
+def ngram_probabilities(counts: DataFrame) -> DataFrame:
+    """(ngram, p): probability of the last byte after the others, for every n-gram in ``counts``.
 
-    Counts are summed by language and n-gram, then each language's table is estimated in a task
-    of its own.  A model of all languages stands in for null and rare ones.
+    ``counts`` (ngram, n) has one row for each n-gram, also for those never counted (n = 0).
+    Interpolated modified Kneser-Ney: a shorter n-gram counts the different bytes seen in front
+    of it, and what the discounts take from a context is spread by the shorter n-gram's
+    probability, joined on the n-gram.  A context has at most 256 rows.
+    """
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = levels[-1].groupBy(_suffix(order).alias("ngram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        levels.append(stored(shorter, f"ngrams-of-{order}"))
+    lower = None
+    for order, level in enumerate(reversed(levels), 1):
+        once, twice, often = _discounts(level)
+        n = F.col("n")
+        taken = F.when(n > 2, often).when(n == 2, twice).when(n == 1, once).otherwise(0.0)
+        context = Window.partitionBy(F.shiftright("ngram", 8))
+        total = F.sum("n").over(context)
+        shares = level.select(
+            "ngram",
+            _suffix(order - 1).alias("suffix"),
+            F.when(total > 0, (n - taken) / total).otherwise(0.0).alias("own"),
+            F.when(total > 0, F.sum(taken).over(context) / total).otherwise(1.0).alias("rest"),
+        )
+        if lower is None:
+            shares = shares.withColumn("lower", F.lit(1 / 256))
+        else:
+            shares = shares.join(lower.select(F.col("ngram").alias("suffix"), F.col("p").alias("lower")), "suffix")
+        lower = stored(shares.select("ngram", (F.col("own") + F.col("rest") * F.col("lower")).alias("p")), "ngram-shares")
+    return lower
+
+
+def _score(block: pa.Table, model: pa.Table) -> pa.Table:
+    """The block's documents with their perplexity; null for texts without a byte."""
+    known, logs = pd.Index(model["ngram"].to_numpy()), np.log(model["p"].to_numpy())
+    results = [np.zeros(0)]
+    for batch in slices(block.to_batches()):
+        grams, owner = text_ngrams(batch.column("text"))
+        sizes = np.bincount(owner, minlength=batch.num_rows)
+        sums = np.bincount(owner, logs[known.get_indexer(grams)], batch.num_rows)
+        results.append(np.where(sizes > 0, np.exp(-sums / np.maximum(sizes, 1)), np.nan))
+    perplexity = np.concatenate(results)
+    return block.drop_columns(["block", "learn"]).append_column("perplexity", pa.array(perplexity, mask=np.isnan(perplexity)))
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` (id, text, learn and others) with ``perplexity`` in place of ``learn``.
+
+    The model learns from the texts whose ``learn`` is true.
     """
-    counted = trusted.select("text", "lang").mapInArrow(_count, "lang string, ngram int, n long")
-    counts = stored(counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "ngram-counts")
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("size"))
-    whole = counts.agg(F.sum("n")).first()[0] or 0
-    common = sizes.where((F.col("size") >= LANGUAGE_SHARE * whole) & (F.col("lang") != ALL_LANGUAGES)).select("lang")
-    together = counts.groupBy("ngram").agg(F.sum("n").alias("n")).select(F.lit(ALL_LANGUAGES).alias("lang"), "ngram", "n")
-    tables = counts.join(F.broadcast(common), "lang").unionByName(together)
-    models = tables.groupBy("lang").applyInPandas(_estimate, "lang string, logs binary").collect()
-    return {row.lang: bytes(row.logs) for row in models}
-
-
-def score_documents(docs: DataFrame, models: dict[str, bytes]) -> DataFrame:
-    """``docs`` with ``perplexity``; null for texts without characters and without any model."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = _symbols()
-        names = list(shared.value)
-        tables = np.stack([np.frombuffer(shared.value[n], np.float32) for n in names]) if names else None
-        number = {name: i for i, name in enumerate(names)}
-        for batch in slices(batches):
-            result = np.full(batch.num_rows, np.nan)
-            if names:
-                grams, owner = text_ngrams(batch.column("text"), symbols)
-                models = np.array([number.get(lang, number[ALL_LANGUAGES]) for lang in batch.column("lang").to_pylist()])
-                sums = np.bincount(owner, tables[models[owner], grams], batch.num_rows)
-                counts = np.bincount(owner, minlength=batch.num_rows)
-                result[counts > 0] = np.exp(-sums[counts > 0] / counts[counts > 0])
-            yield batch.append_column("perplexity", pa.array(result, mask=np.isnan(result)))
-
-    rows = docs.drop("perplexity")
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(score, f"{kept}, perplexity double")
-
-
-def _limit(thresholds: dict[str, float]) -> Column:
-    """Highest perplexity a document of its language may have."""
-    limit = F.lit(thresholds.get(ALL_LANGUAGES)).cast("double")
-    for lang, value in thresholds.items():
-        if lang != ALL_LANGUAGES:
-            limit = F.when(F.col("lang") == lang, F.lit(value)).otherwise(limit)
-    return limit
-
-
-def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """``docs`` with perplexity, threshold and kept.
-
-    Trusted text is that of documents labelled good and not toxic.  A document is kept if its
-    perplexity is at most ``HEADROOM`` times the given quantile of the trusted documents' in its
-    language.  Null
-    and empty texts are rejected; without any trusted text all others are kept.  Null and rare
-    languages use the model and threshold of all languages.  All columns of ``docs`` stay, and
-    ones named like the new ones are replaced.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1))
+    dealt = docs.withColumn("block", block)
+    listed = dealt.select("block", "text", "learn").groupBy("block")
+    grams = stored(listed.applyInArrow(_count, "block long, ngram long, n long"), "block-ngrams")
+    counts = stored(grams.groupBy("ngram").agg(F.sum("n").alias("n")), "ngram-counts")
+    model = grams.join(ngram_probabilities(counts), "ngram").select("block", "ngram", "p")
+    kept = [f for f in docs.schema if f.name != "learn"]
+    result = T.StructType([*kept, T.StructField("perplexity", T.DoubleType())])
+    rows = dealt.select(*[f.name for f in kept], "learn", "block")
+    return rows.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(_score, result)
+
+
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, keep_text: bool = True
+) -> DataFrame:
+    """``docs`` (doc_id, text, lang and others) with perplexity, threshold and kept.
+
+    Trusted text is that of documents labelled good and not toxic.  The model is counted on it,
+    but for one text in ``HELD_OUT``, chosen by hash.  A document is kept if its perplexity is at
+    most ``HEADROOM`` times the given quantile of the held-out documents' in its language; null
+    languages and those with few held-out documents use that of all languages.  Null and empty
+    texts are rejected; if no text is held out, all others are kept.  Columns of ``docs`` named
+    like the new ones are replaced, all others stay; without ``keep_text`` the text goes.
     """
-    good = broadcast_if_small(labels.where("quality = 1 and toxic = 0").select("doc_id"), BROADCAST_LABELS)
-    trusted = stored(docs.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi"), "trusted-text")
-    models = train_language_models(trusted)
-    scores = stored(score_documents(trusted, models).select("lang", "perplexity"), "trusted-perplexities")
-    highest = (F.percentile_approx("perplexity", quantile, 10_000) * HEADROOM).alias("threshold")
-    own = scores.where(F.col("lang").isin([name for name in models if name != ALL_LANGUAGES]))
-    limits = {row.lang: row.threshold for row in own.groupBy("lang").agg(highest).collect()}
-    limits[ALL_LANGUAGES] = scores.agg(highest).first().threshold
-    scored = score_documents(docs.drop("threshold", "kept"), models).withColumn("threshold", _limit(limits))
-    known = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("threshold").isNull())
-    return scored.withColumn("kept", known & (F.octet_length(F.coalesce("text", F.lit(""))) > 0))
+    rows = docs.drop("perplexity", "threshold", "kept")
+    others = [c for c in rows.columns if c != "text"]
+    packed = rows.select(F.col("doc_id").alias("id"), "text", F.struct(*others).alias("doc"))
+    trusted = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("id"), F.lit(True).alias("good"))
+    marked = packed.join(broadcast_if_small(trusted.distinct(), BROADCAST_ROWS), "id", "left")
+    good = F.coalesce("good", F.lit(False))
+    held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
+    scored = score_documents(
+        marked.select("id", "text", "doc", (good & held_out).alias("tests"), (good & ~held_out).alias("learn"))
+    )
+    scored = stored(scored if keep_text else scored.drop("text"), "perplexities")
+
+    tests = scored.where("tests")
+    highest = (F.percentile_approx("perplexity", quantile, 10_000) * HEADROOM).alias("highest")
+    overall = tests.agg(highest).first().highest
+    languages = tests.groupBy(F.col("doc.lang").alias("language")).agg(highest, F.count("perplexity").alias("n"))
+    own = broadcast_if_small(languages.where(F.col("n") >= LEAST_DOCUMENTS).drop("n"), BROADCAST_ROWS)
+    limited = scored.join(own, F.col("doc.lang") == F.col("language"), "left")
+    threshold = F.coalesce("highest", F.lit(overall).cast("double"))
+    columns = [F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in rows.columns if keep_text or c != "text"]
+    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
+    return limited.select(*columns, "perplexity", threshold.alias("threshold"), kept.alias("kept"))

@@ -48,9 +48,7 @@ def shard_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under the model of trusted text, and whether it is kept."""
     docs = _documents(spark, data_dir).select("doc_id", "text", "lang")
-    return classify_quality(docs, read_table(spark, data_dir, "labels")).select(
-        "doc_id", "lang", "perplexity", "threshold", "kept"
-    )
+    return classify_quality(docs, read_table(spark, data_dir, "labels"), keep_text=False)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,9 +161,38 @@ def test_benchmark_text(spark):
     }
 
 
-def test_probabilities_add_up():
-    counts = np.random.default_rng(1).poisson(0.05, (32,) * 3)
-    assert np.allclose(language_model.kneser_ney(counts).sum(-1), 1)
+def kneser_ney(learned, gram):
+    """Probability of a byte string's last byte after the others, straight from the definition."""
+    if not gram:
+        return 1 / 256
+    counts = collections.Counter(learned)
+    for _ in range(language_model.ORDER - len(gram)):
+        counts = collections.Counter(g[1:] for g in counts)
+    seen = [max(sum(n == k for n in counts.values()), 1) for k in range(1, 5)]
+    share = seen[0] / (seen[0] + 2 * seen[1])
+    less = [0] + [min(max(k - (k + 1) * share * seen[k] / seen[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+    context = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+    lower = kneser_ney(learned, gram[1:])
+    if not context:
+        return lower
+    own = counts[gram] - less[min(counts[gram], 3)]
+    return (own + lower * sum(less[min(n, 3)] for n in context)) / sum(context)
+
+
+def test_perplexity_matches_the_definition(spark):
+    order = language_model.ORDER
+    texts = ["the cat sat", "the hat", "thé cat", "a cat at the mat", "zzz", "", None, "the cat sat"]
+    rows = [(i, t, i % 2 == 0) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "id long, text string, learn boolean").repartition(3)
+
+    def grams(text):
+        padded = b"\n" * (order - 1) + (text or "").encode()
+        return [padded[i : i + order] for i in range(len(padded) - order + 1)]
+
+    learned = [g for _, t, learn in rows if learn for g in grams(t)]
+    for row in language_model.score_documents(docs).collect():
+        logs = [np.log(kneser_ney(learned, g)) for g in grams(row.text)]
+        assert row.perplexity == (pytest.approx(np.exp(-np.mean(logs))) if logs else None)
 
 
 def test_language_model_tells_noise_from_text(spark):
