@@ -24,7 +24,7 @@ from eventlake.llm.text_batches import joined, slices
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = 5
-BLOCK_BYTES = 8 << 20  # text that one task counts or scores at a time; a longer text is alone
+BLOCK_BYTES = 32 << 20  # text that one task counts or scores at a time; a longer text is alone
 HELD_OUT = 5  # one of so many trusted texts sets the thresholds and is not counted
 QUANTILE = 0.99  # of the held-out documents' perplexities in a language
 HEADROOM = 1.2  # clean text may be a little less usual than all but the last of them
@@ -122,7 +122,7 @@ def _score(block: pa.Table, model: pa.Table) -> pa.Table:
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` (id, text, learn and others) with ``perplexity`` in place of ``learn``.
+    """``docs`` (id, text, learn and others) with ``perplexity`` in place of ``id`` and ``learn``.
 
     The model learns from the texts whose ``learn`` is true.
     """
@@ -132,8 +132,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     listed = dealt.select("block", "text", "learn").groupBy("block")
     grams = stored(listed.applyInArrow(_count, "block long, ngram long, n long"), "block-ngrams")
     counts = stored(grams.groupBy("ngram").agg(F.sum("n").alias("n")), "ngram-counts")
-    model = grams.join(ngram_probabilities(counts), "ngram").select("block", "ngram", "p")
-    kept = [f for f in docs.schema if f.name != "learn"]
+    model = grams.join(ngram_probabilities(counts), "ngram").select(
+        "block", "ngram", F.col("p").cast("float").alias("p")
+    )
+    kept = [f for f in docs.schema if f.name not in ("id", "learn")]
     result = T.StructType([*kept, T.StructField("perplexity", T.DoubleType())])
     rows = dealt.select(*[f.name for f in kept], "learn", "block")
     return rows.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(_score, result)
