@@ -27,7 +27,7 @@ ORDER = 5
 BLOCK_BYTES = 32 << 20  # text that one task counts or scores at a time; a longer text is alone
 HELD_OUT = 5  # one of so many trusted texts sets the thresholds and is not counted
 QUANTILE = 0.99  # of the held-out documents' perplexities in a language
-HEADROOM = 1.2  # clean text may be a little less usual than all but the last of them
+HEADROOM = 1.35  # clean text may be a little less usual than all but the last of them
 LEAST_DOCUMENTS = 100  # held out in a language for a threshold of its own
 BROADCAST_ROWS = 1_000_000  # document ids or languages, about 20 MB
 _COUNTS = pa.schema([("block", pa.int64()), ("ngram", pa.int64()), ("n", pa.int64())])
