@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventlake.functions.event_types import normalize_event_type
-from eventlake.functions.timestamps import STARTS_WITH_DATE
-from eventlake.schemas import EVENT_SCHEMA, STRICT_JSON
+from eventlake.functions.timestamps import STARTS_WITH_DATE, epoch_seconds, iso_timestamp
+from eventlake.schemas import STRICT_JSON
 
 OBJECT = "object"
 NON_OBJECT = "non_object"
@@ -36,13 +36,81 @@ def body_kind(body: Column) -> Column:
     )
 
 
+# The fields of an event as text, whatever JSON value they have; text never fails to convert, so
+# a repeated key keeps its last value.
+TEXT_FIELDS = "struct<application:string,timestamp:string,type:string,data:string>"
+DATA_FIELD = "struct<data:map<string,string>>"
+# The same fields with their JSON types, read only where the text leaves the type open.
+TYPED_FIELDS = "struct<application:variant,timestamp:variant,type:variant>"
+
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def _type_is_open(text: Column) -> Column:
+    """Whether a field's text could be a string as well as an object, an array or a number."""
+    nested = [F.coalesce(text[name].rlike(r"^[{\[]"), F.lit(False)) for name in ("application", "type")]
+    return nested[0] | nested[1] | F.coalesce(text["timestamp"].rlike(_NUMBER), F.lit(False))
+
+
+def needs_types(texts: Column) -> Column:
+    """Whether any event of an array of TEXT_FIELDS needs its TYPED_FIELDS."""
+    return F.exists(texts, _type_is_open)
+
+
+def _is_string(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
+
+
+def _scalar_text(text: Column, typed: Column) -> Column:
+    return F.when(~F.coalesce(text.rlike(r"^[{\[]"), F.lit(False)) | _is_string(typed), text)
+
+
+def _last_values(data: Column) -> Column:
+    """The map with one entry a key: the last one."""
+    keys = F.map_keys(data)
+    once = F.array_distinct(keys)
+
+    def last(key: Column) -> Column:
+        return F.element_at(F.filter(F.map_entries(data), lambda e: e["key"] == key), -1)["value"]
+
+    return F.when(F.size(once) < F.size(keys), F.map_from_arrays(once, F.transform(once, last))).otherwise(data)
+
+
+def event_of(text: Column, typed: Column, data: Column | None) -> Column:
+    """The event struct of one JSON object, with ``failed``: a value was there but does not fit.
+
+    ``text`` has TEXT_FIELDS, ``typed`` TYPED_FIELDS (null where needs_types is false) and
+    ``data`` the data map; without it the struct has no data.
+    """
+    number = F.coalesce(text["timestamp"].rlike(_NUMBER), F.lit(False)) & ~_is_string(typed["timestamp"])
+    fields = {
+        "application": _scalar_text(text["application"], typed["application"]),
+        "timestamp": F.when(number, epoch_seconds(text["timestamp"])).otherwise(iso_timestamp(text["timestamp"])),
+        "type": _scalar_text(text["type"], typed["type"]),
+    }
+    if data is not None:
+        fields["data"] = F.when(text["data"].startswith("{"), _last_values(data))
+    failed = F.lit(False)
+    for name, value in fields.items():
+        failed |= text[name].isNotNull() & value.isNull()
+    return F.when(text.isNotNull(), F.struct(*[v.alias(n) for n, v in fields.items()], failed.alias("failed")))
+
+
 def parse_event(body: Column) -> Column:
-    """Parse one body as an event struct, with the landing reader's field rules.
+    """Parse one body as an event struct, with the field rules of landing files.
 
-    Keys match case-sensitively, unknown keys are ignored, scalars become text, a JSON number
-    timestamp is epoch seconds and an unparseable field value becomes null.
+    Keys match case-sensitively and a repeated key keeps its last value; unknown keys are
+    ignored.  application and type are text or another scalar's JSON text, timestamp is ISO-8601
+    text or a number of epoch seconds, and data is an object.  Any other value becomes null.
     """
-    return F.from_json(body, EVENT_SCHEMA, STRICT_JSON)
+    texts = F.array(F.from_json(body, TEXT_FIELDS, STRICT_JSON))
+    data = F.from_json(body, DATA_FIELD, STRICT_JSON)["data"]
+
+    def event(text: Column) -> Column:
+        typed = F.when(_type_is_open(text), F.from_json(body, TYPED_FIELDS, STRICT_JSON))
+        return event_of(text, typed, data)
+
+    return F.transform(texts, event)[0]
 
 
 def _last_value_ci(entries: Column, name: str) -> Column:

@@ -15,11 +15,15 @@ def timestamp_text(body: Column) -> Column:
     return F.from_json(body, "struct<timestamp:string>")["timestamp"]
 
 
-def lenient_timestamp(body: Column) -> Column:
-    """The 'timestamp' value parsed as the landing reader does (ISO text, date, epoch seconds)."""
-    parsed = F.from_json(body, "struct<timestamp:timestamp>")["timestamp"]
-    text = timestamp_text(body)
-    return F.when(text.rlike(STARTS_WITH_DATE) | text.rlike(r"^-?[0-9]+$"), parsed)
+def iso_timestamp(text: Column) -> Column:
+    """The instant named by ISO-8601 text that starts with a date; UTC where it has no offset."""
+    return F.when(text.rlike(STARTS_WITH_DATE), text.try_cast("timestamp"))
+
+
+def epoch_seconds(text: Column) -> Column:
+    """The instant of a number of seconds since 1970, fractions included; null out of range."""
+    micros = (text.try_cast("decimal(24,6)") * F.lit(1_000_000)).try_cast("bigint")
+    return F.timestamp_micros(micros)
 
 
 def strict_timestamp(text: Column) -> Column:

@@ -1,30 +1,21 @@
 """Reading landing batches: JSON arrays of event bodies.
 
 A landing batch either sits in a folder as one file per batch (the landing area) or travels
-as a row ``(batch_key, payload)``.  Both readers give the same rows: Spark's JSON parser with
-the fixed event schema, one row per array element, and a spoilt file as a single all-null
-row flagged corrupt.
+as a row ``(batch_key, payload)``.  Both are parsed alike: one row
+per array element under the fixed event schema, and a spoilt file as a single all-null row
+flagged corrupt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventlake.schemas import EVENT_SCHEMA, STRICT_JSON
+from eventlake.functions.bodies import DATA_FIELD, TEXT_FIELDS, TYPED_FIELDS, event_of, needs_types
+from eventlake.schemas import STRICT_JSON
 
 SCAN_COLUMNS = ["batch_key", "application", "timestamp", "type", "data", "is_corrupt"]
 
-_TYPED = T.ArrayType(EVENT_SCHEMA)
-# The same without data, for readers that do not keep it: the parser then skips those values.
-_TYPED_NO_DATA = T.ArrayType(T.StructType([f for f in EVENT_SCHEMA.fields if f.name != "data"]))
-# Every field as raw text: a field whose raw text is present but whose typed value is null
-# failed conversion, which the file reader reports by flagging the whole file corrupt.
-_RAW = T.ArrayType(
-    T.StructType([T.StructField("timestamp", T.StringType()), T.StructField("data", T.StringType())])
-)
-
 EMPTY = "empty"
 SPOILT = "spoilt"
 TRAILING = "trailing"
@@ -45,23 +36,29 @@ def parse_payloads(batches: DataFrame, keep_data: bool = True) -> DataFrame:
     Everything after the first array is ignored, as the file reader does.  Without
     ``keep_data`` the data maps are not built, which leaves the other fields unchanged.
     """
-    typed = F.from_json(F.col("payload"), _TYPED if keep_data else _TYPED_NO_DATA, STRICT_JSON)
-    raw = F.from_json(F.col("payload"), _RAW, STRICT_JSON)
-    parsed = batches.withColumn("events", typed).withColumn("_raw", raw)
+    payload = F.col("payload")
+
+    def parse(fields: str) -> Column:
+        return F.from_json(payload, f"array<{fields}>", STRICT_JSON)
+
+    parsed = batches.withColumn("_text", parse(TEXT_FIELDS))
+    parsed = parsed.withColumn("_typed", F.when(needs_types(F.col("_text")), parse(TYPED_FIELDS)))
+    if keep_data:
+        parsed = parsed.withColumn("_data", parse(DATA_FIELD))
+
+    def event(text: Column, i: Column) -> Column:
+        return event_of(text, F.get("_typed", i), F.get("_data", i)["data"] if keep_data else None)
+
     state = (
-        F.when(_is_blank(F.col("payload")) | (F.size("events") == 0), F.lit(EMPTY))
-        .when(F.col("events").isNull() | F.exists("events", lambda e: e.isNull()), F.lit(SPOILT))
+        F.when(_is_blank(payload) | (F.size("_text") == 0), F.lit(EMPTY))
+        .when(F.col("_text").isNull() | F.exists("_text", lambda e: e.isNull()), F.lit(SPOILT))
         .otherwise(F.lit(OK))
     )
-    def failed(t, r):
-        bad = r["timestamp"].isNotNull() & t["timestamp"].isNull()
-        return bad | (r["data"].isNotNull() & t["data"].isNull()) if keep_data else bad
-
-    bad_field = F.exists(F.zip_with("events", "_raw", failed), lambda x: x)
+    failed = (F.col("state") == F.lit(OK)) & F.exists("events", lambda e: e["failed"])
     return (
-        parsed.withColumn("state", state)
-        .withColumn("field_error", F.when(F.col("state") == F.lit(OK), bad_field).otherwise(F.lit(False)))
-        .drop("_raw")
+        parsed.withColumns({"events": F.transform("_text", event), "state": state})
+        .withColumn("field_error", F.coalesce(failed, F.lit(False)))
+        .drop("_text", "_typed", "_data")
     )
 
 
@@ -75,11 +72,9 @@ def scan_payloads(batches: DataFrame, keep: list[str] | None = None, keep_data:
     """
     keep = keep or []
     parsed = parse_payloads(batches.select("batch_key", "payload", *keep), keep_data)
-    element_type = (_TYPED if keep_data else _TYPED_NO_DATA).elementType
     # A spoilt payload becomes a one-element array holding a null event.
-    elements = F.when(F.col("state") == F.lit(SPOILT), F.array(F.lit(None).cast(element_type))).otherwise(
-        F.col("events")
-    )
+    no_event = F.array(F.lit(None).cast(parsed.schema["events"].dataType.elementType))
+    elements = F.when(F.col("state") == F.lit(SPOILT), no_event).otherwise(F.col("events"))
     corrupt = (F.col("state") == F.lit(SPOILT)) | F.col("field_error")
     fields = ["e.application", "e.timestamp", "e.type"] + (["e.data"] if keep_data else [])
     return parsed.select("batch_key", F.explode(elements).alias("e"), corrupt.alias("is_corrupt"), *keep).select(
@@ -88,34 +83,18 @@ def scan_payloads(batches: DataFrame, keep: list[str] | None = None, keep_data:
 
 
 def read_landing_area(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read folders of landing files, one JSON array per file, with the fixed event schema.
+    """Read folders of landing files, one JSON array per file, as scan_payloads does.
 
-    Several folders are read in one scan (a bag union of their rows, duplicates kept).
-    ``multiLine`` makes each file one JSON document, so bodies may contain newlines.  The batch
-    key is the file name; is_corrupt is true for every row of a file with a spoilt array or a
-    field value that could not be converted.
+    Several folders are read in one scan (a bag union of their rows, duplicates kept).  The
+    batch key is the file name.
     """
-    schema = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    paths = [path] if isinstance(path, str) else list(path)
-    df = spark.read.schema(schema).options(multiLine=True, **STRICT_JSON).option("encoding", "UTF-8").json(paths)
-    return df.select(
-        F.col("_metadata.file_name").alias("batch_key"),
-        "application",
-        "timestamp",
-        "type",
-        "data",
-        corrupt_flag().alias("is_corrupt"),
-    )
+    return scan_payloads(whole_files(spark.read, path))
 
 
-def corrupt_flag():
-    """True for rows of a file with a spoilt array or a field value that could not be converted.
-
-    The JSON reader checks only the fields it reads, and Spark drops unread fields from the scan,
-    so the flag refers to every event field: asking for it keeps them all in the scan.
-    """
-    fields = F.array(*[F.col(f.name).isNull() for f in EVENT_SCHEMA.fields])
-    return F.when(F.array_size(fields) > 0, F.col("_corrupt_record").isNotNull())
+def whole_files(reader, path: str | list[str]) -> DataFrame:
+    """Each file of a batch or stream reader as one row (batch_key, payload)."""
+    files = reader.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_name").alias("batch_key"), F.col("value").alias("payload"))
 
 
 def landing_inventory(batches: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -59,18 +61,83 @@ def test_scan_rules(spark):
     assert "zero" not in by_key and "emptyarr" not in by_key
 
 
-@pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_payload_parse_equals_file_reader(spark, folder, request, scratch):
-    """Parsing payload rows gives exactly what Spark's JSON file reader gives for the same files."""
-    data_dir = request.getfixturevalue(folder)
-    batches = landing_files(spark, data_dir)
+# One element each, made up for the field rules: (element, application, timestamp, type, data, corrupt).
+ELEMENTS = [
+    ('{"application":7,"type":true}', "7", None, "true", None, False),
+    ('{"application":{"a":1},"type":"t"}', None, None, "t", None, True),
+    ('{"application":"{a}","type":["t"]}', "{a}", None, None, None, True),
+    ('{"application":"a","application":"b"}', "b", None, None, None, False),
+    ('{"timestamp":"12:30"}', None, None, None, None, True),
+    ('{"timestamp":1704067200.5}', None, 1704067200_500000, None, None, False),
+    ('{"timestamp":1704067200}', None, 1704067200_000000, None, None, False),
+    ('{"timestamp":"1704067200"}', None, None, None, None, True),
+    ('{"timestamp":1e40}', None, None, None, None, True),
+    ('{"timestamp":"2024-01-01","timestamp":"nope"}', None, None, None, None, True),
+    ('{"timestamp":"nope","timestamp":"2024-01-01T02:00:00+02:00"}', None, 1704067200_000000, None, None, False),
+    ('{"data":{"k":1,"j":"x","k":{"z":[1, 2]}}}', None, None, None, {"k": '{"z":[1,2]}', "j": "x"}, False),
+    ('{"data":{"k":"1"},"data":"str"}', None, None, None, None, True),
+    ('{"data":null,"timestamp":null}', None, None, None, None, False),
+]
+
+
+def test_field_rules(spark):
+    """Each rule holds for an element of a landing file and for a single message body."""
+    rows = spark.createDataFrame([(str(i), f"[{e[0]}]", e[0]) for i, e in enumerate(ELEMENTS)], "batch_key string, payload string, body string")
+    micros = F.unix_micros("timestamp").alias("ts")
+    for r in scan_payloads(rows).select("batch_key", "application", micros, "type", "data", "is_corrupt").collect():
+        assert tuple(r)[1:] == ELEMENTS[int(r.batch_key)][1:], ELEMENTS[int(r.batch_key)][0]
+    bodies = rows.select("batch_key", parse_event(F.col("body")).alias("e")).select("batch_key", "e.*")
+    for r in bodies.select("batch_key", "application", micros, "type", "data", "failed").collect():
+        assert tuple(r)[1:] == ELEMENTS[int(r.batch_key)][1:], ELEMENTS[int(r.batch_key)][0]
+
+
+def _expected_events(payload):
+    """(application, timestamp, type, data keys, corrupt) of every row, by Python's JSON parser."""
+
+    def no_constant(name):
+        raise ValueError(name)
+
+    text = (payload or "").lstrip(" \t\n\r")
+    if not text:
+        return []
+    try:
+        events, _ = json.JSONDecoder(parse_constant=no_constant).raw_decode(text)
+    except ValueError:
+        events = [None]
+    if not all(isinstance(e, dict) for e in events):
+        return [(None, None, None, None, True)]
+    rows, corrupt = [], False
+    for e in events:
+        fields = [e.get(k) for k in ("application", "timestamp", "type", "data")]
+        app, ts, kind, data = fields
+        app, kind = (None if isinstance(v, dict | list) else v if v is None or isinstance(v, str) else json.dumps(v) for v in (app, kind))
+        if isinstance(ts, str):
+            try:
+                at = dt.datetime.fromisoformat(ts)
+                at = at if at.tzinfo else at.replace(tzinfo=dt.UTC)
+                ts = (at - dt.datetime(1970, 1, 1, tzinfo=dt.UTC)) // dt.timedelta(microseconds=1)
+            except ValueError:
+                ts = None
+        elif ts is not None:
+            ts = None if isinstance(ts, bool | dict | list) else round(ts * 1_000_000)
+        data = sorted(data) if isinstance(data, dict) else None
+        got = [app, ts, kind, data]
+        corrupt |= any(f is not None and g is None for f, g in zip(fields, got))
+        rows.append(got)
+    return [(*row, corrupt) for row in rows]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_landing_files_equal_an_independent_parser(spark, folder, request, scratch):
+    batches = landing_files(spark, request.getfixturevalue(folder))
     write_landing_batches(batches, f"{scratch}/landing").write.format("noop").mode("overwrite").save()
-    cols = ["batch_key", "application", F.unix_micros("timestamp").alias("ts"), "type", F.to_json("data").alias("d"), "is_corrupt"]
-    from_files = read_landing_area(spark, f"{scratch}/landing").select(*cols)
-    from_rows = scan_payloads(batches).select(*cols)
-    assert from_files.count() == from_rows.count()
-    assert from_files.exceptAll(from_rows).count() == 0
-    assert from_rows.exceptAll(from_files).count() == 0
+    expected = Counter()
+    for row in batches.collect():
+        expected.update((row.batch_key, str(event)) for event in _expected_events(row.payload))
+    columns = [F.unix_micros("timestamp").alias("ts"), "type", F.array_sort(F.map_keys("data")).alias("keys"), "is_corrupt"]
+    for scan in (scan_payloads(batches), read_landing_area(spark, f"{scratch}/landing")):
+        got = Counter((r[0], str(tuple(r)[1:])) for r in scan.select("batch_key", "application", *columns).collect())
+        assert got == expected, (list((got - expected).items())[:3], list((expected - got).items())[:3])
 
 
 def test_batch_size_distribution_sums(spark, sf001):
