@@ -9,7 +9,9 @@ Spark escapes special characters in names and files null or empty values under
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,34 +48,61 @@ def _directory_application(app):
 
 
 
+# Rows a file holds at most, about: 128 MB at up to 16 bytes a stored row.
+ROWS_PER_FILE = 8_000_000
+
 
 def write_event_table(
-    rows: DataFrame, root: str, mode: str = "append", extra: tuple[str, ...] = (), conf: dict | None = None
+    rows: DataFrame,
+    root: str,
+    mode: str = "append",
+    extra: tuple[str, ...] = (),
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Write event-table rows partitioned by application and UTC day.
 
-    REBALANCE on the partition columns gathers each partition's rows into few tasks, so each
-    run adds few files per partition, while adaptive execution splits a hot partition (one
-    busy application-day) over several tasks instead of one.  Task output is committed
+    Each run adds one file to a partition of up to ``rows_per_file`` rows and splits a larger one
+    (one busy application-day) over several tasks and files.  Task output is committed
     through Spark's file commit protocol, so a retried task adds no rows twice.  With
     ``mode="overwrite"`` only the partitions present in ``rows`` are replaced (dynamic
     partition overwrite, set by ``eventlake.session.configure``).  ``extra`` columns are stored
     in the files beside timestamp and type.
     """
-    with session_conf(rows.sparkSession, WRITE_TASKS_CONF if conf is None else conf):
-        (
-            storage_shape(rows, extra)
-            .hint("rebalance", *KEYS)
-            .write.mode(mode)
-            .partitionBy(*KEYS)
-            .parquet(root)
+    with session_conf(rows.sparkSession, WRITE_TASKS_CONF):
+        shaped = storage_shape(rows, extra)
+        dealt = _gather_files(shaped, rows_per_file)
+        dealt.write.mode(mode).option("maxRecordsPerFile", rows_per_file).partitionBy(*KEYS).parquet(root)
+
+
+def _gather_files(shaped: DataFrame, rows_per_file: int) -> DataFrame:
+    """The rows dealt to tasks so that each task holds whole files.
+
+    A first pass counts the rows of every partition.  Only partitions above ``rows_per_file`` get
+    a slice number, from a hash of the row, so a task that runs again deals its rows alike; slices
+    differ in size, so they are a fifth smaller than a file on average.
+    """
+    sizes = shaped.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
+    files = [F.col(key) for key in KEYS]
+    if (largest or 0) > rows_per_file:
+        busy = sizes.where(F.col("n") > rows_per_file).select(
+            F.ceil(F.col("n") * 1.25 / rows_per_file).alias("_slices"), *[F.col(key).alias(f"_{key}") for key in KEYS]
         )
+        same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in KEYS]
+        values = [F.col(name) for name in shaped.columns if name not in KEYS]
+        slice_of = F.pmod(F.xxhash64(*values), F.coalesce("_slices", F.lit(1)))
+        shaped = shaped.join(busy, same, "left").select(*shaped.columns, slice_of.alias("_slice"))
+        files.append(F.col("_slice"))
+    tasks = (total or 0) // ROWS_PER_FILE
+    default_tasks = int(shaped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = shaped.repartition(tasks, *files) if tasks > default_tasks else shaped.repartition(*files)
+    return dealt.drop("_slice")
 
 
 def storage_shape(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows as stored: timestamp, type, application_name, extra columns, then the partition columns."""
     app_dir, too_long = _directory_application(F.col("application"))
-    shaped = rows.withColumns({"application_name": F.when(too_long, F.col("application")), "application": app_dir})
+    shaped = rows.withColumns({"application_name": F.when(too_long, F.col("application")), "application": F.nullif(app_dir, F.lit(""))})
     return shaped.select(*STORED_COLUMNS, "application_name", *extra, *KEYS)
 
 
@@ -108,7 +137,10 @@ def create_projected_view(spark: SparkSession, view: str, table: str, p: Project
     The projection is stated on the partition columns, so queries on the view read only the
     visible partition directories.
     """
-    rows = spark.table(table).where(visible(p)).transform(with_full_names)
+    # A name too long for a directory is stored under its digest.
+    digests = ["~" + hashlib.sha256(name.encode()).hexdigest() for name in p.applications]
+    stored = replace(p, applications=[*p.applications, *digests])
+    rows = spark.table(table).where(visible(stored)).transform(with_full_names).where(visible(p))
     rows.select(*TABLE_COLUMNS).createOrReplaceTempView(view)
     return view
 
@@ -125,27 +157,16 @@ def publish_event_table(
     return spark.table(name)
 
 
-# Target size of compacted files.
-COMPACT_FILE_BYTES = 128 * 1024 * 1024
-# Split a partition larger than the target into target-sized write tasks; small partitions stay
-# whole in one task (the rebalance hashes on the partition columns), and tasks are not merged
-# below the session's parallelism, so small tables are still written by many tasks at once.
-_COMPACT_CONF = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(COMPACT_FILE_BYTES),
-    **WRITE_TASKS_CONF,
-}
-
-
 def compact_event_table(spark: SparkSession, root: str, target_root: str, name: str = "events") -> DataFrame:
     """Rewrite the table into few large files per partition and switch readers over at once.
 
-    The rows are rewritten to ``target_root`` with a rebalance on the partition columns whose
-    advisory size is the target file size, so a small partition becomes one file and a large one
-    is split into files of about that size.  The old files are left in place: readers that resolve ``name`` see
-    either the old table or, after one catalog update, the new one - never a mix.
+    The rows are rewritten to ``target_root``, where a small partition becomes one file and a
+    large one several of up to about 128 MB.  The old files are left in place: readers that
+    resolve ``name`` see either the old table or, after one catalog update, the new one - never a
+    mix.
     """
     current = with_full_names(spark.read.schema(EVENT_TABLE_SCHEMA).parquet(root))
-    write_event_table(current, target_root, mode="overwrite", conf=_COMPACT_CONF)
+    write_event_table(current, target_root, mode="overwrite")
     version = f"{name}_v{uuid.uuid4().hex[:12]}"
     register_event_table(spark, version, target_root)
     table_rows(spark, version).createOrReplaceTempView(name)

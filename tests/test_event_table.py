@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from eventlake.operators.event_reports import partition_paths
-from eventlake.operators.visibility import filter_projected_partitions
+from eventlake.operators.visibility import Projection, filter_projected_partitions
 from eventlake.plans.loading_jobs import ingest_landing_area, load_landing_rows
 from eventlake.schemas import OUTPUT_COLUMNS
 from eventlake.sinks.event_table import compact_event_table, publish_event_table, rebuild_partitions, write_event_table
@@ -110,6 +110,31 @@ def test_compaction_keeps_rows_and_leaves_one_file(spark, scratch):
         assert len([f for f in files if f.endswith(".parquet")]) <= 1, root
 
 
+def test_only_large_partitions_are_split(spark, scratch):
+    """With 100 rows a file, a day of 1,000 rows gets ten files or some more and each small day one."""
+    # Rows made up for the test: one busy day, 300 days of 3 rows, and rows without a day.
+    start = dt.datetime(2024, 1, 1)
+    busy = [("busy", start + dt.timedelta(seconds=i), "Error", 2024, 1, 1) for i in range(1000)]
+    small = [(f"app{i}", start, "Trace", 2024, 1, 1) for i in range(300) for _ in range(3)]
+    nulls = [(None, start + dt.timedelta(seconds=i), None, None, None, None) for i in range(250)]
+    rows = spark.createDataFrame(busy + small + nulls, SCHEMA).repartition(16)
+    write_event_table(rows, f"{scratch}/t", rows_per_file=100)
+    assert _bag(scan_event_table(spark, f"{scratch}/t")) == _bag(rows)
+    files = {
+        root.split("application=")[1].split("/")[0]: len([f for f in names if f.endswith(".parquet")])
+        for root, _, names in os.walk(f"{scratch}/t")
+        if any(f.endswith(".parquet") for f in names)
+    }
+    assert {files[f"app{i}"] for i in range(300)} == {1}
+    assert 10 <= files["busy"] <= 20 and 3 <= files["__HIVE_DEFAULT_PARTITION__"] <= 6
+
+
+def test_projection_lists_a_long_application_name(spark, scratch):
+    write_event_table(_rows(spark), f"{scratch}/t")
+    view = publish_event_table(spark, f"{scratch}/t", "events_long_test", Projection(applications=[LONG]))
+    assert [r.application for r in view.collect()] == [LONG]
+
+
 def test_landing_folder_ingest_equals_row_ingest(spark, sf0001, scratch):
     batches = landing_files(spark, sf0001)
     write_landing_batches(batches, f"{scratch}/landing").write.format("noop").mode("overwrite").save()
