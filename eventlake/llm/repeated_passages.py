@@ -88,7 +88,7 @@ def _named(
     """Names of ranges of ``width`` starting positions; ranges without a full stretch are left out.
 
     A range that reaches over its text's edge covers nothing that can be named, so its outer
-    name is one of its own.
+    name is null.
     """
     begin, end = offsets[owner], offsets[owner + 1]
     last = starts + width - 1
@@ -96,15 +96,14 @@ def _named(
     starts, owner, begin, end, last = (x[there] for x in (starts, owner, begin, end, last))
     inner = prints.of(0, last, starts + PASSAGE)
     whole = (starts >= begin) & (last + PASSAGE <= end)
-    own = (rows[owner].astype(np.uint64) << np.uint64(24)) + (starts - begin + width).astype(np.uint64)
-    outer = own * np.uint64(0x9E3779B97F4A7C15)
+    outer = np.zeros(len(starts), np.uint64)
     outer[whole] = prints.of(1, starts[whole], last[whole] + PASSAGE)
     return pa.RecordBatch.from_pydict(
         {
             "row": rows[owner],
             "start": (starts - begin).astype(np.int32),
             "inner": inner.view(np.int64),
-            "outer": outer.view(np.int64),
+            "outer": pa.array(outer.view(np.int64), mask=~whole),
         }
     )
 
@@ -140,14 +139,19 @@ def _settle(named: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Ranges that repeat as a whole, and ranges to look at more closely; uses ``named`` up.
 
     Of ranges with equal names one goes on for all, if others share only their inner part.
+    Ranges without an outer name equal no other and go on one by one.
     """
-    inner = named.groupBy("inner").agg(F.count(F.lit(1)).alias("n"), (F.min("outer") != F.max("outer")).alias("split"))
+    n = F.count(F.lit(1))
+    split = (F.count("outer") < n) | (F.min("outer") != F.max("outer"))
+    inner = named.groupBy("inner").agg(n.alias("n"), split.alias("split"))
     shared = stored(named.join(inner.where("n > 1").drop("n"), "inner"), "shared-ranges")
     discard(named)
-    groups = shared.groupBy("inner", "outer", "split").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start")).alias("one"))
-    repeated = shared.join(groups.where("n > 1").select("inner", "outer"), ["inner", "outer"])
+    whole = shared.where("outer is not null")
+    groups = whole.groupBy("inner", "outer", "split").agg(n.alias("n"), F.min(F.struct("row", "start")).alias("one"))
+    repeated = whole.join(groups.where("n > 1").select("inner", "outer"), ["inner", "outer"])
     repeated = repeated.select("row", "start", (F.col("start") + width - 1 + PASSAGE).alias("end"))
-    return stored(repeated, "repeated-ranges"), groups.where("split").select("one.row", "one.start")
+    ranges = groups.where("split").select("one.row", "one.start")
+    return stored(repeated, "repeated-ranges"), ranges.union(shared.where("outer is null").select("row", "start"))
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:

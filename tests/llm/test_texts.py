@@ -142,6 +142,17 @@ def test_repeated_passages(spark):
     assert by_id(repeated_passages.passage_report(docs).collect()) == by_id(expected)
 
 
+def test_short_openings_do_not_repeat_in_tables_of_many_partitions(spark):
+    rnd = random.Random(6)
+    rows = []
+    for i in range(20):
+        opening = "".join(rnd.choices("abcdefgh ", k=390))
+        for partition in (3, 3 + 128):
+            rows.append(((partition << 33) + i, opening + "".join(rnd.choices("xyz ", k=600))))
+    texts = spark.createDataFrame(rows, "row long, text string")
+    assert repeated_passages.repeated_ranges(texts).count() == 0
+
+
 def test_benchmark_text(spark):
     words = [f"w{i}" for i in range(40)]
     benchmark = spark.createDataFrame(
