@@ -93,18 +93,17 @@ def hilbert_shards(
     Rows are numbered along the curve and the numbering is cut into ``n_shards`` runs, so row
     counts differ by at most one.  Numbering adds each sub-cell's own row numbers to the count
     of rows before it; only counts of sub-cells (at most ``2**(bits*dimensions) * SUB_CELLS``)
-    are summed up along the curve.  Repeated rows are numbered one by one, rows with a null
-    ``spread`` key or null metadata are kept, an empty table gives no rows, and columns of
-    ``docs`` named ``shard`` or ``slot`` are replaced.
+    are summed up along the curve and broadcast.  Whole rows move once, to partitions that
+    follow the curve.  Repeated rows are numbered one by one, rows with a null ``spread`` key or
+    null metadata are kept, an empty table gives no rows, and columns of ``docs`` named
+    ``shard`` or ``slot`` are replaced.
     """
-    keyed = docs.drop("shard", "slot").withColumns(
-        {
-            "__cell": curve_position(docs, dimensions, bits),
-            "__sub": F.pmod(F.xxhash64(F.col(spread)), F.lit(SUB_CELLS)),
-        }
-    )
-    counts = keyed.groupBy("__cell", "__sub").agg(F.count(F.lit(1)).alias("__n"))
-    inside = W.partitionBy("__cell").orderBy("__sub").rowsBetween(W.unboundedPreceding, -1)
+    sub = F.pmod(F.xxhash64(F.col(spread)), F.lit(SUB_CELLS)).cast("int")
+    place = curve_position(docs, dimensions, bits) * SUB_CELLS + sub
+    keyed = docs.drop("shard", "slot").withColumn("__place", place)
+    counts = keyed.groupBy("__place").agg(F.count(F.lit(1)).alias("__n"))
+    counts = counts.withColumn("__cell", F.expr(f"__place div {SUB_CELLS}"))
+    inside = W.partitionBy("__cell").orderBy("__place").rowsBetween(W.unboundedPreceding, -1)
     cells = counts.groupBy("__cell").agg(F.sum("__n").alias("__total"))
     along = W.orderBy("__cell").rowsBetween(W.unboundedPreceding, -1)
     cells = cells.select(
@@ -113,27 +112,27 @@ def hilbert_shards(
         F.sum("__total").over(W.partitionBy()).alias("__rows"),
     )
     starts = counts.withColumn("__subs_before", F.coalesce(F.sum("__n").over(inside), F.lit(0))).join(cells, "__cell")
-    starts = starts.select("__cell", "__sub", (F.col("__cells_before") + F.col("__subs_before")).alias("__before"), "__rows")
-    place = F.row_number().over(W.partitionBy("__cell", "__sub").orderBy(spread)) - 1
-    rank = F.col("__before") + F.col("__place")
+    starts = starts.select("__place", (F.col("__cells_before") + F.col("__subs_before")).alias("__before"), "__rows")
+    number = F.row_number().over(W.partitionBy("__place").orderBy(spread)) - 1
     return (
-        keyed.withColumn("__place", place)
-        .join(starts, ["__cell", "__sub"])
-        .withColumn("__rank", rank)
+        keyed.repartitionByRange("__place")
+        .withColumn("__number", number)
+        .join(F.broadcast(starts), "__place")
+        .withColumn("__rank", F.col("__before") + F.col("__number"))
         .withColumn("shard", F.expr(f"int(__rank * {n_shards} div __rows)"))
         .withColumn("slot", F.expr(f"__rank - (shard * __rows + {n_shards - 1}) div {n_shards}"))
-        .drop("__cell", "__sub", "__place", "__before", "__rows", "__rank")
+        .drop("__place", "__number", "__before", "__rows", "__rank")
     )
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write every shard to its own folder under ``path``, rows in slot order."""
-    (
-        sharded.repartitionByRange("shard", "slot")
-        .sortWithinPartitions("shard", "slot")
-        .write.partitionBy("shard")
-        .parquet(path)
-    )
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write every shard of ``hilbert_shards`` to its own folder under ``path`` and read them back.
+
+    Rows are in slot order; a large shard has several files, each a run of the curve.
+    """
+    ordered = sharded.sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def document_size() -> Column:
@@ -141,20 +140,18 @@ def document_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
-    """Shard of every document by language, source and size, without moving its text."""
-    rows = docs.select(
+def shard_documents(docs: DataFrame, path: str, n_shards: int = 16) -> DataFrame:
+    """Write whole documents to shards by language, source and size; lists what the files hold.
+
+    The files have the size as a column too, in place of any of that name, so readers can skip
+    files by it.
+    """
+    sized = docs.withColumn("size", document_size())
+    dimensions = {name: F.col(name) for name in ("lang", "source", "size")}
+    return write_shards(hilbert_shards(sized, dimensions, n_shards), path).select(
         "doc_id",
-        "lang",
-        "source",
         document_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-    )
-    dimensions = {"lang": F.col("lang"), "source": F.col("source"), "size": F.col("size")}
-    return hilbert_shards(rows, dimensions, n_shards).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         F.col("slot").cast("long").alias("slot"),

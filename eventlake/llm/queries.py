@@ -13,7 +13,7 @@ from eventlake.llm.language_model import classify_quality
 from eventlake.llm.quality_rules import judge_quality
 from eventlake.llm.repeated_passages import passage_report
 from eventlake.llm.simhash import near_duplicates
-from eventlake.session import configure
+from eventlake.session import configure, run_dir
 from eventlake.sources.tables import read_table
 
 # File in the tokenizer folder whose ranks the token query uses.
@@ -41,8 +41,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training shards of equal row counts along a Hilbert curve through the metadata."""
-    return shard_documents(_documents(spark, data_dir))
+    """Training shards of equal row counts along a Hilbert curve, written to the shared work area."""
+    docs = _documents(spark, data_dir)
+    return shard_documents(docs, f"{run_dir(spark, 'shards')}/rows")
 
 
 def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:

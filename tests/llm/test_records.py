@@ -1,10 +1,14 @@
 """Archives, URL rules, chat logs and shards on small rows made up for the tests."""
 
 import base64
+import collections
 import datetime as dt
+import glob
 import hashlib
 import random
+import zlib
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from eventlake.llm import chat_format, hilbert_shards, url_filter, web_archive
@@ -83,11 +87,25 @@ def test_curve_visits_neighbours():
         assert all(sum(abs(x - y) for x, y in zip(a, b)) == 1 for a, b in zip(spots, spots[1:]))
 
 
-def test_shards_are_even_and_gapless(spark):
+def test_shards_are_even_and_gapless(spark, scratch):
     rows = [(i % 90 or None, "t" * (i % 40) if i % 7 else None, ["en", "de", None][i % 3], "s0" if i % 3 else f"s{i}") for i in range(333)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    shards = hilbert_shards.shard_documents(docs, 16).groupBy("shard").agg(F.collect_list("slot").alias("slots")).collect()
+    shards = hilbert_shards.shard_documents(docs, f"{scratch}/all", 16).groupBy("shard").agg(F.collect_list("slot").alias("slots")).collect()
     assert sorted(r.shard for r in shards) == list(range(16))
     assert {len(r.slots) for r in shards} <= {20, 21}
     assert all(sorted(r.slots) == list(range(len(r.slots))) for r in shards)
-    assert hilbert_shards.shard_documents(docs.limit(0)).count() == 0
+    assert hilbert_shards.shard_documents(docs.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_shard_files_hold_whole_documents(spark, scratch):
+    rows = [(i % 90 or None, f"é{i}" * (i % 40) if i % 7 else None, ["en", "de", None][i % 3], f"s{i % 5}") for i in range(333)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(5)
+    listed = hilbert_shards.shard_documents(docs, f"{scratch}/shards", 4)
+    files = spark.read.parquet(f"{scratch}/shards")
+    assert collections.Counter(map(tuple, files.select(docs.columns).collect())) == collections.Counter(rows)
+    texts = [(r.doc_id, r.shard, r.slot, (r.text or "").encode()) for r in files.collect()]
+    found = {(r.doc_id, r.shard, r.slot, r.size, r.text_crc32) for r in listed.collect()}
+    assert found == {(i, shard, slot, len(t) + 1, zlib.crc32(t)) for i, shard, slot, t in texts}
+    for path in glob.glob(f"{scratch}/shards/shard=*/*.parquet"):
+        slots = pq.read_table(path, columns=["slot"], partitioning=None)["slot"].to_pylist()
+        assert slots == list(range(slots[0], slots[0] + len(slots)))
