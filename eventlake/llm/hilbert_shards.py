@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from eventlake.llm.frames import discard, stored
+
 # Sub-cells spread the rows of a crowded curve position over tasks.
 SUB_CELLS = 256
 
@@ -55,27 +57,41 @@ def hilbert_positions(dimensions: int, bits: int) -> list[int]:
     return table
 
 
-def _order_key(column: Column, dtype: str) -> Column:
-    """A number that follows the column's order: text by its first seven bytes."""
-    if dtype != "string":
-        return column.cast("double")
-    prefix = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 7)), 14, "0")
-    return F.conv(prefix, 16, 10).cast("double")
+def _text_edges(values: DataFrame, shares: list[float]) -> list[str | None]:
+    """Texts at the given shares of ``values`` (value) in their order; nulls do not count.
+
+    Distinct texts are counted and dealt into ranges; only the ranges' totals are summed up in
+    one task.
+    """
+    counts = values.where("value is not null").groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    dealt = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "distinct-texts")
+    totals = dealt.groupBy("part").agg(F.sum("n").alias("total"))
+    earlier = F.sum("total").over(W.orderBy("part").rowsBetween(W.unboundedPreceding, -1))
+    totals = totals.select("part", F.coalesce(earlier, F.lit(0)).alias("before"), F.sum("total").over(W.partitionBy()).alias("rows"))
+    reached = F.col("before") + F.sum("n").over(W.partitionBy("part").orderBy("value"))
+    ranked = dealt.join(F.broadcast(totals), "part").withColumn("reached", reached)
+    edges = ranked.agg(*[F.min(F.when(F.col("reached") >= F.col("rows") * share, F.col("value"))) for share in shares]).first()
+    discard(dealt)
+    return list(edges)
 
 
 def curve_position(docs: DataFrame, dimensions: dict[str, Column], bits: int = 4) -> Column:
     """Hilbert position of each row of ``docs`` over the given dimensions.
 
-    Every dimension is cut at its own quantiles into ``2**bits`` bins (one aggregation that
-    returns ``2**bits - 1`` numbers per dimension); nulls go to the first bin.
+    Every dimension is cut at its own quantiles into ``2**bits`` bins (``2**bits - 1`` values per
+    dimension reach the driver); texts are compared whole, and nulls go to the first bin.
     """
-    keys = docs.select(*[c.alias(name) for name, c in dimensions.items()])
-    keys = {name: _order_key(dimensions[name], dtype) for name, dtype in keys.dtypes}
+    values = docs.select(*[c.alias(name) for name, c in dimensions.items()])
+    texts = [name for name, dtype in values.dtypes if dtype == "string"]
+    keys = {name: c if name in texts else c.cast("double") for name, c in dimensions.items()}
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    edges = docs.agg(*[F.percentile_approx(k, shares, 1000).alias(n) for n, k in keys.items()]).first()
+    edges = {name: _text_edges(values.select(F.col(name).alias("value")), shares) for name in texts}
+    numbers = [F.percentile_approx(key, shares, 1000).alias(name) for name, key in keys.items() if name not in texts]
+    if numbers:
+        edges |= docs.agg(*numbers).first().asDict()
     cell = F.lit(0)
     for name, key in keys.items():
-        above = [(key > F.lit(edge)).cast("int") for edge in edges[name] or []]
+        above = [(key > F.lit(edge)).cast("int") for edge in edges[name] or [] if edge is not None]
         coordinate = F.coalesce(sum(above[1:], above[0]), F.lit(0)) if above else F.lit(0)
         cell = cell * F.lit(2**bits) + coordinate
     return F.get(F.lit(hilbert_positions(len(keys), bits)), cell)

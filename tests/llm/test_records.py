@@ -87,6 +87,15 @@ def test_curve_visits_neighbours():
         assert all(sum(abs(x - y) for x, y in zip(a, b)) == 1 for a, b in zip(spots, spots[1:]))
 
 
+def test_texts_with_equal_beginnings_are_told_apart(spark):
+    rows = [(f"https://example.org/{i:02}", 7) for i in range(64)]
+    docs = spark.createDataFrame(rows, "source string, size int").repartition(5)
+    position = hilbert_shards.curve_position(docs, {"source": F.col("source"), "size": F.col("size")}, bits=2)
+    found = docs.select("source", position.alias("position")).orderBy("source").collect()
+    runs = [{r.position for r in found[i : i + 16]} for i in range(0, 64, 16)]
+    assert [len(run) for run in runs] == [1] * 4 and len(set.union(*runs)) == 4
+
+
 def test_shards_are_even_and_gapless(spark, scratch):
     rows = [(i % 90 or None, "t" * (i % 40) if i % 7 else None, ["en", "de", None][i % 3], "s0" if i % 3 else f"s{i}") for i in range(333)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
