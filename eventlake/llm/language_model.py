@@ -25,9 +25,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = 5
 BLOCK_BYTES = 32 << 20  # text that one task counts or scores at a time; a longer text is alone
+RUN_BYTES = 5  # a few words that trusted text does not use stand out in runs of so many bytes
 HELD_OUT = 5  # one of so many trusted texts sets the thresholds and is not counted
-QUANTILE = 0.99  # of the held-out documents' perplexities in a language
-HEADROOM = 1.35  # clean text may be a little less usual than all but the last of them
+QUANTILE = 0.99  # of the held-out documents' perplexities and surprises in a language
+HEADROOM = 1.35  # times that perplexity is allowed in short texts, whose means vary more
+SHORT_BYTES = 300  # beyond this size the logarithm of the headroom shrinks as the size grows
+RUN_HEADROOM = 1.1  # times that surprise is allowed: rare but clean words are close to it, insults far above
 LEAST_DOCUMENTS = 100  # held out in a language for a threshold of its own
 BROADCAST_ROWS = 1_000_000  # document ids or languages, about 20 MB
 _COUNTS = pa.schema([("block", pa.int64()), ("ngram", pa.int64()), ("n", pa.int64())])
@@ -109,22 +112,32 @@ def ngram_probabilities(counts: DataFrame) -> DataFrame:
 
 
 def _score(block: pa.Table, model: pa.Table) -> pa.Table:
-    """The block's documents with their perplexity; null for texts without a byte."""
+    """The block's documents with perplexity and surprise; null for texts without a byte."""
     known, logs = pd.Index(model["ngram"].to_numpy()), np.log(model["p"].to_numpy())
-    results = [np.zeros(0)]
+    results = [np.zeros((2, 0))]
     for batch in slices(block.to_batches()):
         grams, owner = text_ngrams(batch.column("text"))
         sizes = np.bincount(owner, minlength=batch.num_rows)
-        sums = np.bincount(owner, logs[known.get_indexer(grams)], batch.num_rows)
-        results.append(np.where(sizes > 0, np.exp(-sums / np.maximum(sizes, 1)), np.nan))
-    perplexity = np.concatenate(results)
-    return block.drop_columns(["block", "learn"]).append_column("perplexity", pa.array(perplexity, mask=np.isnan(perplexity)))
+        there, ends = sizes > 0, np.cumsum(sizes)
+        sums = np.concatenate([[0.0], np.cumsum(-logs[known.get_indexer(grams)])])
+        upto = np.arange(1, len(grams) + 1)
+        runs = sums[upto] - sums[np.maximum(upto - RUN_BYTES, (ends - sizes)[owner])]
+        found = np.full((2, batch.num_rows), np.nan)
+        found[0, there] = np.exp((sums[ends] - sums[ends - sizes])[there] / sizes[there])
+        if there.any():
+            found[1, there] = np.maximum.reduceat(runs, (ends - sizes)[there])
+        results.append(found)
+    result = block.drop_columns(["block", "learn"])
+    for name, values in zip(("perplexity", "surprise"), np.concatenate(results, axis=1)):
+        result = result.append_column(name, pa.array(values, mask=np.isnan(values)))
+    return result
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` (id, text, learn and others) with ``perplexity`` in place of ``id`` and ``learn``.
+    """``docs`` (id, text, learn and others) with perplexity and surprise in place of id and learn.
 
-    The model learns from the texts whose ``learn`` is true.
+    The model learns from the texts whose ``learn`` is true.  ``surprise`` is that of the text's
+    least likely ``RUN_BYTES`` bytes in a row: the negative logarithm of their probability.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1))
@@ -136,7 +149,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "block", "ngram", F.col("p").cast("float").alias("p")
     )
     kept = [f for f in docs.schema if f.name not in ("id", "learn")]
-    result = T.StructType([*kept, T.StructField("perplexity", T.DoubleType())])
+    result = T.StructType([*kept, *[T.StructField(name, T.DoubleType()) for name in ("perplexity", "surprise")]])
     rows = dealt.select(*[f.name for f in kept], "learn", "block")
     return rows.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(_score, result)
 
@@ -144,34 +157,48 @@ def score_documents(docs: DataFrame) -> DataFrame:
 def classify_quality(
     docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, keep_text: bool = True
 ) -> DataFrame:
-    """``docs`` (doc_id, text, lang and others) with perplexity, threshold and kept.
+    """``docs`` (doc_id, text, lang and others) with perplexity, threshold, surprise, surprise_limit and kept.
 
     Trusted text is that of documents labelled good and not toxic.  The model is counted on it,
-    but for one text in ``HELD_OUT``, chosen by hash.  A document is kept if its perplexity is at
-    most ``HEADROOM`` times the given quantile of the held-out documents' in its language; null
-    languages and those with few held-out documents use that of all languages.  Null and empty
-    texts are rejected; if no text is held out, all others are kept.  Columns of ``docs`` named
-    like the new ones are replaced, all others stay; without ``keep_text`` the text goes.
+    but for one text in ``HELD_OUT``, chosen by hash.  A document is kept if neither its
+    perplexity nor its surprise is too high: a few insults hardly change the mean over a long
+    text, but stand out as a short run that trusted text does not use.  Both limits are the given
+    quantile of the held-out documents' in its language with some headroom, for perplexity most
+    in short texts; null languages and those with few held-out documents use that of all languages.
+    Null and empty texts are rejected; if no text is held out, all others are kept.  Columns of
+    ``docs`` named like the new ones are replaced, all others stay; without ``keep_text`` the
+    text goes.
     """
-    rows = docs.drop("perplexity", "threshold", "kept")
+    rows = docs.drop("perplexity", "threshold", "surprise", "surprise_limit", "kept")
     others = [c for c in rows.columns if c != "text"]
     packed = rows.select(F.col("doc_id").alias("id"), "text", F.struct(*others).alias("doc"))
     trusted = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("id"), F.lit(True).alias("good"))
     marked = packed.join(broadcast_if_small(trusted.distinct(), BROADCAST_ROWS), "id", "left")
     good = F.coalesce("good", F.lit(False))
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
+    size = F.octet_length("text").alias("size")
     scored = score_documents(
-        marked.select("id", "text", "doc", (good & held_out).alias("tests"), (good & ~held_out).alias("learn"))
+        marked.select("id", "text", "doc", size, (good & held_out).alias("tests"), (good & ~held_out).alias("learn"))
     )
     scored = stored(scored if keep_text else scored.drop("text"), "perplexities")
 
     tests = scored.where("tests")
-    highest = (F.percentile_approx("perplexity", quantile, 10_000) * HEADROOM).alias("highest")
-    overall = tests.agg(highest).first().highest
-    languages = tests.groupBy(F.col("doc.lang").alias("language")).agg(highest, F.count("perplexity").alias("n"))
+    measures = ["perplexity", "surprise"]
+    highest = [F.percentile_approx(m, quantile, 10_000).alias(f"highest_{m}") for m in measures]
+    overall = tests.agg(*highest).first()
+    languages = tests.groupBy(F.col("doc.lang").alias("language")).agg(*highest, F.count("perplexity").alias("n"))
     own = broadcast_if_small(languages.where(F.col("n") >= LEAST_DOCUMENTS).drop("n"), BROADCAST_ROWS)
     limited = scored.join(own, F.col("doc.lang") == F.col("language"), "left")
-    threshold = F.coalesce("highest", F.lit(overall).cast("double"))
+    threshold, limit = (F.coalesce(name, F.lit(overall[name]).cast("double")) for name in overall.asDict())
+    limit *= RUN_HEADROOM
+    threshold *= F.pow(F.lit(HEADROOM), SHORT_BYTES / F.greatest("size", F.lit(SHORT_BYTES)))
     columns = [F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in rows.columns if keep_text or c != "text"]
-    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
-    return limited.select(*columns, "perplexity", threshold.alias("threshold"), kept.alias("kept"))
+    usual = F.coalesce((F.col("perplexity") <= threshold) & (F.col("surprise") <= limit), F.lit(True))
+    return limited.select(
+        *columns,
+        "perplexity",
+        threshold.alias("threshold"),
+        "surprise",
+        limit.alias("surprise_limit"),
+        (F.col("perplexity").isNotNull() & usual).alias("kept"),
+    )

@@ -218,6 +218,17 @@ def test_language_model_tells_noise_from_text(spark):
     assert all(r.kept == (r.text in good) for r in rows)
 
 
+def test_a_few_insults_in_a_long_text_are_found(spark):
+    rnd = random.Random(8)
+    common = ["the", "river", "runs", "under", "an", "old", "bridge", "near", "town"]
+    good = [" ".join(rnd.choices(common, k=600)) for _ in range(80)]
+    rude = [text[:1500] + "you idiot " + text[1500:] for text in good[1:20:2]]  # made up for the test
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 80, 2)], "doc_id long, quality int, toxic int")
+    rows = language_model.classify_quality(documents(spark, good + rude), labels).collect()
+    assert all(r.perplexity <= r.threshold for r in rows)
+    assert all(r.kept == (r.text in good) for r in rows)
+
+
 def test_empty_tables(spark, ranks_path):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
