@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.llm.byte_bpe import token_digests
 from eventlake.llm.decontaminate import contamination_report
 from eventlake.llm.hilbert_shards import shard_documents
+from eventlake.llm.jaccard_join import similar_documents
 from eventlake.llm.language_model import classify_quality
 from eventlake.llm.quality_rules import judge_quality
 from eventlake.llm.repeated_passages import passage_report
@@ -60,3 +61,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that repeated passages cover."""
     return passage_report(_documents(spark, data_dir))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles have 80 % in common."""
+    return similar_documents(_documents(spark, data_dir))
