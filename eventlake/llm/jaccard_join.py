@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent of the union that two linked sets have in common
 COUNTED_BYTES = 32 << 20  # text in which a task looks for shingles that several texts share
-COMMON_SHARE = 2_000_000  # a shingle is common in so few bytes of all text for each text with it
+COMMON_SHARE = 8_000_000  # a shingle is common in so few bytes of all text for each text with it
 BITS_EACH = 4  # then few shingles that only one of two sets has go unseen
 TILE_ROWS = 1_000  # a larger tile is cut into blocks of about this size, compared two by two
 GROUP_ROWS = 10_000  # rows of small tiles that one task compares at a time
@@ -81,7 +81,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = docs.select("text").mapInArrow(_shared_shingles, "shingle long, n long")
-    common = shared.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > 20 + size // COMMON_SHARE)
+    common = shared.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > 10 + size // COMMON_SHARE)
     found = common.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64)
     return np.sort(found)
 
@@ -210,9 +210,9 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def tile_members(sets: DataFrame) -> DataFrame:
-    """(shingle, set, low, high) for the sets that share a rare shingle; of equal tiles one stays.
+    """(shingle, set, size, low, high) for the sets that share a rare shingle; of equal tiles one stays.
 
-    ``low`` and ``high`` are the tile's smallest and largest sets by name.
+    ``size`` counts the tile's sets, ``low`` and ``high`` are its smallest and largest by name.
     """
     found = sets.select("set", F.explode("rare").alias("shingle")).repartition("shingle")
     name = F.xxhash64("set", F.lit(1))
@@ -220,42 +220,40 @@ def tile_members(sets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("size"), F.bit_xor(name).alias("all"), F.min("set").alias("low"), F.max("set").alias("high")
     )
     tiles = tiles.where("size > 1").groupBy("size", "all", "low", "high").agg(F.min("shingle").alias("shingle"))
-    return found.join(tiles.select("shingle", "low", "high"), "shingle")
+    return found.join(tiles.select("shingle", "size", "low", "high"), "shingle")
 
 
 def _crossing_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs in the same tile that may be linked and belong to different ``groups``."""
+    """Pairs in the same tile that may be linked and belong to different ``groups``.
+
+    In tiles of up to three sets, every pair holds the smallest or the largest, so they are done.
+    """
     component = F.coalesce("component", "set").alias("component")
-    known = sets.join(groups.withColumnRenamed("node", "set"), "set", "left").select("set", "n", "bits", component)
-    mixed_tiles = (
-        members.join(known.select("set", "component"), "set")
-        .groupBy("shingle")
-        .agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        .where("x <> y")
-    )
-    placed = members.join(mixed_tiles.select("shingle"), "shingle").select("set", "shingle").join(known, "set")
-    banded = placed.select(
-        "*", F.inline(F.array(*[F.struct((_band(F.col("n")) + up).alias("band"), F.lit(up == 0).alias("native")) for up in (0, 1)]))
-    )
-    sizes = banded.groupBy("shingle", "band").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("x"), F.max("component").alias("y"), F.bool_or("native").alias("own")
-    )
-    sizes = stored(sizes.where("x <> y and own").select("shingle", "band", "size"), "tile-sizes")
-    blocks = F.ceil(F.col("size") / TILE_ROWS)
+    known = sets.select("set", "n").join(groups.withColumnRenamed("node", "set"), "set", "left").select("set", "n", component)
+    placed = members.where("size > 3").select("set", "shingle").join(known, "set")
+    ends = F.min("component").alias("x"), F.max("component").alias("y")
+    open_tiles = placed.groupBy("shingle").agg(*ends).where("x <> y").select("shingle")
+    bands = F.array(*[F.struct((_band(F.col("n")) + up).alias("band"), F.lit(up == 0).alias("native")) for up in (0, 1)])
+    banded = stored(placed.join(open_tiles, "shingle").select("*", F.inline(bands)), "banded-tiles")
+    sizes = banded.groupBy("shingle", "band").agg(F.count(F.lit(1)).alias("size"), *ends, F.bool_or("native").alias("own"))
+    sizes = sizes.where("x <> y and own").select("shingle", "band", F.ceil(F.col("size") / TILE_ROWS).alias("blocks"))
     part = F.pmod(F.xxhash64("set", F.lit(2)), F.col("blocks"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    dealt = (
-        banded.join(sizes, ["shingle", "band"])
-        .withColumn("blocks", blocks)
-        .withColumn("part", part)
-        .select("*", others)
-        .withColumn("tile", F.xxhash64("shingle", "band", F.least("part", "other"), F.greatest("part", "other")))
-        .withColumn("within", F.col("part") == F.col("other"))
+    tile = F.xxhash64("shingle", "band", F.least("part", "other"), F.greatest("part", "other"))
+    gathered = F.pmod("tile", F.lit(banded.count() // GROUP_ROWS + 1))
+    dealt = banded.join(sizes, ["shingle", "band"]).withColumn("part", part).select("*", others).withColumn("tile", tile)
+    dealt = dealt.select(
+        "tile",
+        "set",
+        "n",
+        "component",
+        "native",
+        "part",
+        (F.col("part") == F.col("other")).alias("within"),
+        F.when(F.col("blocks") == 1, gathered).otherwise(F.col("tile")).alias("group"),
     )
-    rows = sizes.agg(F.sum("size")).first()[0] or 0
-    group = F.when(F.col("blocks") == 1, F.pmod("tile", F.lit(rows // GROUP_ROWS + 1))).otherwise(F.col("tile"))
-    chosen = dealt.select("tile", "set", "n", "component", "bits", "native", "part", "within", group.alias("group"))
-    return _ordered(chosen.groupBy("group").applyInArrow(_compare_tiles, "a long, b long"))
+    compared = dealt.join(sets.select("set", "bits"), "set").groupBy("group")
+    return _ordered(compared.applyInArrow(_compare_tiles, "a long, b long"))
 
 
 def _allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
