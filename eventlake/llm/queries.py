@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.llm.byte_bpe import token_digests
+from eventlake.llm.collocations import find_collocations
 from eventlake.llm.decontaminate import contamination_report
 from eventlake.llm.hilbert_shards import shard_documents
 from eventlake.llm.jaccard_join import similar_documents
@@ -66,3 +67,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles have 80 % in common."""
     return similar_documents(_documents(spark, data_dir))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two to five words."""
+    return find_collocations(_documents(spark, data_dir))

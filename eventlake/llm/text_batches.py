@@ -14,8 +14,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SLICE_BYTES = 1 << 19
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about half a megabyte of text (a longer text alone)."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces of about ``size`` bytes of text (a longer text alone)."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -23,7 +25,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset + 1 : sizes.offset + len(sizes) + 1]
         start, base = 0, int(np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset])
         while start < batch.num_rows:
-            stop = max(start + 1, int(np.searchsorted(ends, base + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, base + size, "right")))
             yield batch.slice(start, stop - start)
             start, base = stop, int(ends[stop - 1])
 
