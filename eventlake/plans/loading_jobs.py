@@ -11,11 +11,11 @@ from eventlake.functions.bodies import parse_event
 from eventlake.session import configure, path_exists, run_dir
 from eventlake.sinks.event_table import (
     partition_manifest,
-    publish_event_table,
     register_event_table,
     write_event_table,
 )
 from eventlake.sinks.landing import write_quarantine
+from eventlake.sinks.table_versions import publish_event_database
 from eventlake.sources.event_table import scan_event_table
 from eventlake.sources.landing import read_landing_area, scan_payloads
 from eventlake.sources.tables import landing_files, queue_messages
@@ -104,14 +104,14 @@ def ingest_messages_once(
     return scan_event_table(spark, root)
 
 
-def landing_to_daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_to_daily_type_counts(spark: SparkSession, data_dir: str, database: str = "telemetry") -> DataFrame:
     """The whole path in one job: load the landing batches into the partitioned table, publish
     it with its projected view, and count elearn's events per day and type through the view.
     """
     configure(spark)
     root = run_dir(spark, "event_table")
     write_event_table(load_landing_rows(landing_files(spark, data_dir)), root)
-    view = publish_event_table(spark, root, name="events")
-    return view.groupBy("application", "timestamp_year", "timestamp_month", "timestamp_day", "type").agg(
+    publish_event_database(spark, root, database)
+    return spark.table(f"`{database}`.events").groupBy("application", "timestamp_year", "timestamp_month", "timestamp_day", "type").agg(
         F.count(F.lit(1)).alias("n_events")
     )

@@ -35,6 +35,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs need and make sure lineage cuts have a shared folder."""
     for key, value in {**TUNING_CONF, **REQUIRED_CONF}.items():
         spark.conf.set(key, value)
+    # Folders of a partitioned table are listed by a few tasks for each core, not by one task each.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
     workspace(spark)
     return spark
 

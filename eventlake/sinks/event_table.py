@@ -1,4 +1,4 @@
-"""Writing, publishing and maintaining the partitioned Parquet event table.
+"""Writing and registering the partitioned Parquet event table.
 
 Layout: ``<root>/application=A/timestamp_year=Y/timestamp_month=M/timestamp_day=D/*.parquet``.
 Files hold timestamp and type (plus application_name, null except for application names too
@@ -9,18 +9,12 @@ Spark escapes special characters in names and files null or empty values under
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.partition_paths import escape_partition_value
-from eventlake.operators.visibility import DEFAULT_PROJECTION, Projection, visible
 from eventlake.session import WRITE_TASKS_CONF, session_conf
-from eventlake.schemas import EVENT_TABLE_SCHEMA, KEYS, OUTPUT_COLUMNS, STORED_COLUMNS
-from eventlake.sources.event_table import scan_event_table, with_full_names
+from eventlake.schemas import KEYS, STORED_COLUMNS
 
 TABLE_DDL = (
     "`timestamp` TIMESTAMP, `type` STRING, application_name STRING, application STRING, "
@@ -50,6 +44,7 @@ def _directory_application(app):
 
 # Rows a file holds at most, about: 128 MB at up to 16 bytes a stored row.
 ROWS_PER_FILE = 8_000_000
+BROADCAST_PARTITIONS = 100_000
 
 
 def write_event_table(
@@ -88,6 +83,8 @@ def _gather_files(shaped: DataFrame, rows_per_file: int) -> DataFrame:
         busy = sizes.where(F.col("n") > rows_per_file).select(
             F.ceil(F.col("n") * 1.25 / rows_per_file).alias("_slices"), *[F.col(key).alias(f"_{key}") for key in KEYS]
         )
+        if total // rows_per_file <= BROADCAST_PARTITIONS:  # so the busiest rows need not be shuffled to be marked
+            busy = F.broadcast(busy)
         same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in KEYS]
         values = [F.col(name) for name in shaped.columns if name not in KEYS]
         slice_of = F.pmod(F.xxhash64(*values), F.coalesce("_slices", F.lit(1)))
@@ -122,67 +119,6 @@ def register_event_table(spark: SparkSession, name: str, root: str) -> str:
     return name
 
 
-def table_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The registered table's rows, with full application names restored."""
-    return with_full_names(spark.table(table)).select(*OUTPUT_COLUMNS)
-
-
-# Column order of the registered table: data columns, then the partition columns.
-TABLE_COLUMNS = ["timestamp", "type", *KEYS]
-
-
-def create_projected_view(spark: SparkSession, view: str, table: str, p: Projection = DEFAULT_PROJECTION) -> str:
-    """Create the view ``view`` over ``table`` that shows only the projected partitions.
-
-    The projection is stated on the partition columns, so queries on the view read only the
-    visible partition directories.
-    """
-    # A name too long for a directory is stored under its digest.
-    digests = ["~" + hashlib.sha256(name.encode()).hexdigest() for name in p.applications]
-    stored = replace(p, applications=[*p.applications, *digests])
-    rows = spark.table(table).where(visible(stored)).transform(with_full_names).where(visible(p))
-    rows.select(*TABLE_COLUMNS).createOrReplaceTempView(view)
-    return view
-
-
-def publish_event_table(
-    spark: SparkSession, root: str, name: str = "events", p: Projection = DEFAULT_PROJECTION
-) -> DataFrame:
-    """Register the table as ``<name>_all`` and the projected view as ``name``; return the view.
-
-    The view has the table's column order: timestamp, type, then the partition columns.
-    """
-    table = register_event_table(spark, f"{name}_all", root)
-    create_projected_view(spark, name, table, p)
-    return spark.table(name)
-
-
-def compact_event_table(spark: SparkSession, root: str, target_root: str, name: str = "events") -> DataFrame:
-    """Rewrite the table into few large files per partition and switch readers over at once.
-
-    The rows are rewritten to ``target_root``, where a small partition becomes one file and a
-    large one several of up to about 128 MB.  The old files are left in place: readers that
-    resolve ``name`` see either the old table or, after one catalog update, the new one - never a
-    mix.
-    """
-    current = with_full_names(spark.read.schema(EVENT_TABLE_SCHEMA).parquet(root))
-    write_event_table(current, target_root, mode="overwrite")
-    version = f"{name}_v{uuid.uuid4().hex[:12]}"
-    register_event_table(spark, version, target_root)
-    table_rows(spark, version).createOrReplaceTempView(name)
-    return spark.table(name)
-
-
-def rebuild_partitions(new_rows: DataFrame, root: str) -> None:
-    """Replace exactly the partitions that ``new_rows`` touch; leave all others unchanged.
-
-    Spark's dynamic partition overwrite stages the new files and swaps each touched partition
-    directory in at commit, so no partition is ever read half replaced.  Rerunning with the
-    same rows gives the same table.
-    """
-    write_event_table(new_rows, root, mode="overwrite")
-
-
 def partition_manifest(table: DataFrame) -> DataFrame:
     """Rows per stored partition, as a manifest of what a load wrote."""
     return table.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_rows"))

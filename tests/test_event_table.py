@@ -1,4 +1,4 @@
-"""The partitioned event table: layout, names, ranges, publishing, rebuilds and compaction."""
+"""The partitioned event table: layout, names and ranges."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ import os
 from pyspark.sql import functions as F
 
 from eventlake.operators.event_reports import partition_paths
-from eventlake.operators.visibility import Projection, filter_projected_partitions
+from eventlake.operators.visibility import filter_projected_partitions
 from eventlake.plans.loading_jobs import ingest_landing_area, load_landing_rows
 from eventlake.schemas import OUTPUT_COLUMNS
-from eventlake.sinks.event_table import compact_event_table, publish_event_table, rebuild_partitions, write_event_table
+from eventlake.sinks.event_table import write_event_table
 from eventlake.sinks.landing import write_landing_batches
 from eventlake.sources.event_table import scan_event_table
 from eventlake.sources.tables import landing_files
@@ -74,42 +74,6 @@ def test_day_range_prunes_partitions(spark, scratch):
     assert "PartitionFilters" in plan and "timestamp_year" in plan
 
 
-def test_projection_and_publish(spark, scratch):
-    write_event_table(_rows(spark), f"{scratch}/t")
-    view = publish_event_table(spark, f"{scratch}/t", name="events_test")
-    visible = view.collect()
-    assert sorted((r.timestamp_year, r.application) for r in visible) == [(2024, "elearn"), (2024, "elearn")]
-    assert spark.table("events_test_all").count() == len(ROWS)
-    expected = filter_projected_partitions(_rows(spark))
-    assert _bag(view) == _bag(expected)
-
-
-def test_rebuild_replaces_only_touched_partitions(spark, scratch):
-    write_event_table(_rows(spark), f"{scratch}/t")
-    # Made-up replacement rows for one day and for the default partition.
-    new = spark.createDataFrame(
-        [("elearn", dt.datetime(2024, 1, 5, 11, 0), "Trace", 2024, 1, 5), ("", None, None, None, None, None)], SCHEMA
-    )
-    rebuild_partitions(new, f"{scratch}/t")
-    rebuild_partitions(new, f"{scratch}/t")
-    back = scan_event_table(spark, f"{scratch}/t")
-    jan5 = back.where("timestamp_day = 5 AND timestamp_month = 1").collect()
-    assert [r.type for r in jan5] == ["Trace"]
-    # The default partition (null parts) was replaced by the new null-part row.
-    assert back.where("timestamp_year IS NULL").select("type").collect()[0].type is None
-    assert back.count() == len(ROWS) - 3 + 2
-
-
-def test_compaction_keeps_rows_and_leaves_one_file(spark, scratch):
-    rows = _rows(spark)
-    for _ in range(3):
-        write_event_table(rows, f"{scratch}/t")
-    compacted = compact_event_table(spark, f"{scratch}/t", f"{scratch}/c", name="events_compact_test")
-    assert _bag(compacted) == _bag(rows.unionAll(rows).unionAll(rows).withColumn("application", F.nullif("application", F.lit(""))))
-    for root, _, files in os.walk(f"{scratch}/c"):
-        assert len([f for f in files if f.endswith(".parquet")]) <= 1, root
-
-
 def test_only_large_partitions_are_split(spark, scratch):
     """With 100 rows a file, a day of 1,000 rows gets ten files or some more and each small day one."""
     # Rows made up for the test: one busy day, 300 days of 3 rows, and rows without a day.
@@ -129,12 +93,6 @@ def test_only_large_partitions_are_split(spark, scratch):
     assert 10 <= files["busy"] <= 20 and 3 <= files["__HIVE_DEFAULT_PARTITION__"] <= 6
 
 
-def test_projection_lists_a_long_application_name(spark, scratch):
-    write_event_table(_rows(spark), f"{scratch}/t")
-    view = publish_event_table(spark, f"{scratch}/t", "events_long_test", Projection(applications=[LONG]))
-    assert [r.application for r in view.collect()] == [LONG]
-
-
 def test_landing_folder_ingest_equals_row_ingest(spark, sf0001, scratch):
     batches = landing_files(spark, sf0001)
     write_landing_batches(batches, f"{scratch}/landing").write.format("noop").mode("overwrite").save()
