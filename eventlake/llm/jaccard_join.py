@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_components
+from eventlake.llm.filters import bloom_filters, holds
 from eventlake.llm.frames import broadcast_if_small, discard, stored
 from eventlake.llm.text_batches import joined, slices
 from eventlake.llm.words import Words, mixed, sequence_names, words_of
@@ -28,9 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent of the union that two linked sets have in common
-COUNTED_BYTES = 32 << 20  # text in which a task looks for shingles that several texts share
-COMMON_SHARE = 8_000_000  # a shingle is common in so few bytes of all text for each text with it
-BITS_EACH = 4  # then few shingles that only one of two sets has go unseen
+COMMON_TEXTS = 20  # a shingle of more texts is looked at last
+BITS_EACH = 8  # then few shingles that only one of two sets has go unseen
 TILE_ROWS = 1_000  # a larger tile is cut into blocks of about this size, compared two by two
 GROUP_ROWS = 10_000  # rows of small tiles that one task compares at a time
 COMPARED_WORDS = 1 << 18  # of bitmaps, compared in one step
@@ -56,34 +56,24 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return names[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def _shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several texts of a block have, with the number of these texts."""
-    held, size = [], 0
-
-    def counted() -> pa.RecordBatch:
-        names, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([names[n > 1].view(np.int64), n[n > 1]], ["shingle", "n"])
-
+def _early_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of every text that come in the first half of the order of names."""
     for batch in slices(batches):
-        held.append(shingle_sets(batch.column("text"))[0])
-        size += batch.column("text").nbytes
-        if size >= COUNTED_BYTES:
-            yield counted()
-            held, size = [], 0
-    if held:
-        yield counted()
+        names = shingle_sets(batch.column("text"))[0]
+        yield pa.RecordBatch.from_arrays([names[names < 1 << 63].view(np.int64)], ["name"])
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
-    """The shingles of many texts in ascending order, at most about ``COMMON_SHARE`` of them.
+    """A filter of the shingles that more than ``COMMON_TEXTS`` texts have.
 
-    They only decide in which order shingles are looked at; links never depend on them.
+    A set is found by its first shingles, so those in the second half of the order need not be
+    counted.  The filter only decides in which order shingles are looked at; links never depend
+    on it.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = docs.select("text").mapInArrow(_shared_shingles, "shingle long, n long")
-    common = shared.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > 10 + size // COMMON_SHARE)
-    found = common.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64)
-    return np.sort(found)
+    names = docs.select("text").mapInArrow(_early_shingles, "name long")
+    common = names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > COMMON_TEXTS)
+    common = stored(common.select(F.lit(1).alias("shard"), "name"), "common-shingles")
+    return bloom_filters(common, {1: common.count()})[1]
 
 
 def _bitmap_bits(sizes: np.ndarray) -> np.ndarray:
@@ -91,27 +81,17 @@ def _bitmap_bits(sizes: np.ndarray) -> np.ndarray:
     return 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes * BITS_EACH, 1))).astype(np.int64))
 
 
-def _described(common: np.ndarray):
+def _described(common: Broadcast):
     """doc_id, key, set (its name), n, rare (the shingles it is found by) and bits of every text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(1 << 24, bool)  # whether a common shingle begins with these bits
-        known[(common >> np.uint64(40)).astype(np.int64)] = True
-
-        def is_common(names: np.ndarray) -> np.ndarray:
-            found = known[(names >> np.uint64(40)).astype(np.int64)]
-            maybe = np.flatnonzero(found)
-            place = np.minimum(np.searchsorted(common, names[maybe]), len(common) - 1)
-            found[maybe] = common[place] == names[maybe]
-            return found
-
         for batch in slices(batches):
             names, offsets = shingle_sets(batch.column("text"))
             n = np.diff(offsets)
             there = n > 0
             text = np.repeat(np.arange(len(n)), n)
             begin = np.repeat(offsets[:-1], n)
-            late = is_common(names)
+            late = holds(common.value, names)
             before = np.concatenate([[0], np.cumsum(late)])
             earlier = before[:-1] - before[begin]  # common shingles in front of each one
             rarer = np.arange(len(names)) - begin - earlier
@@ -147,13 +127,13 @@ def _described(common: np.ndarray):
     return describe
 
 
-def may_link(bits: pa.Array, n: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether the bitmaps allow the sets at ``left`` to be linked to those at ``right``.
+def most_similar(bits: pa.Array, n: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The similarity in per cent that the sets at ``left`` and at ``right`` have at most.
 
     A bit that only one bitmap has stands for a shingle that only its set has.  A bitmap twice
     as long as the other is folded to its length.
     """
-    result = np.zeros(len(left), bool)
+    result = np.zeros(len(left))
     if not len(left):
         return result
     data, offsets = joined(bits)
@@ -176,28 +156,47 @@ def may_link(bits: pa.Array, n: np.ndarray, left: np.ndarray, right: np.ndarray)
             common = np.minimum(
                 sizes[0] - np.bitwise_count(a & ~b).sum(1, np.int64), sizes[1] - np.bitwise_count(b & ~a).sum(1, np.int64)
             )
-            result[part] = 100 * common >= SIMILARITY * (sizes[0] + sizes[1] - common)
+            result[part] = 100 * common / (sizes[0] + sizes[1] - common)
     return result
 
 
-def _compare_tiles(group: pa.Table) -> pa.Table:
-    """Pairs of a group of tiles that may be linked, without those already connected."""
-    group = group.combine_chunks().sort_by([("tile", "ascending"), ("n", "ascending")])
-    tile, n, component, named = (group[c].to_numpy() for c in ("tile", "n", "component", "set"))
-    native, part, within = (group[c].to_numpy() for c in ("native", "part", "within"))
-    bits = group["bits"].combine_chunks()
-    bits = bits.chunk(0) if isinstance(bits, pa.ChunkedArray) else bits
-    pairs, left, lag = [(named[:0], named[:0])], np.arange(len(tile)), 1
-    while len(left := left[left + lag < len(tile)]):
-        right = left + lag
-        left = left[(tile[left] == tile[right]) & (100 * n[left] >= SIMILARITY * n[right])]
-        right = left + lag
-        new = (component[left] != component[right]) & (native[left] | native[right]) & (within[left] | (part[left] != part[right]))
-        a, b = left[new], right[new]
-        open_ = may_link(bits, n, a, b)
-        pairs.append((named[a[open_]], named[b[open_]]))
-        lag += 1
-    return pa.table([np.concatenate(side) for side in zip(*pairs)], names=["a", "b"])
+def _best_of_each(left: np.ndarray, right: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """Positions of the pairs with the highest bound for one of their sets."""
+    order = np.argsort(-bound, kind="stable")
+    return order[np.unique(np.concatenate([np.unique(side[order], return_index=True)[1] for side in (left, right)]))]
+
+
+def _compare_tiles(best_only: bool):
+    """Pairs of a group of tiles that may be linked and are not connected yet, each once.
+
+    With ``best_only`` every set has its best partners alone, as many as there are in the group.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks().sort_by([("tile", "ascending"), ("n", "ascending")])
+        tile, n, component, named = (group[c].to_numpy() for c in ("tile", "n", "component", "set"))
+        native, part, within = (group[c].to_numpy() for c in ("native", "part", "within"))
+        bits = group["bits"].combine_chunks()
+        bits = bits.chunk(0) if isinstance(bits, pa.ChunkedArray) else bits
+        pairs, left, lag = [(named[:0], named[:0], np.zeros(0))], np.arange(len(tile)), 1
+        while len(left := left[left + lag < len(tile)]):
+            right = left + lag
+            left = left[(tile[left] == tile[right]) & (100 * n[left] >= SIMILARITY * n[right])]
+            right = left + lag
+            new = (component[left] != component[right]) & (native[left] | native[right])
+            new &= within[left] | (part[left] != part[right])
+            a, b = left[new], right[new]
+            bound = most_similar(bits, n, a, b)
+            a, b, bound = (x[bound >= SIMILARITY] for x in (a, b, bound))
+            pairs.append((np.minimum(named[a], named[b]), np.maximum(named[a], named[b]), bound))
+            lag += 1
+        a, b, bound = (np.concatenate(side) for side in zip(*pairs))
+        if best_only:
+            chosen = _best_of_each(a, b, bound)
+            a, b = a[chosen], b[chosen]
+        return pa.table({"a": a, "b": b}).group_by(["a", "b"], use_threads=False).aggregate([])
+
+    return compare
 
 
 def _band(n: Column) -> Column:
@@ -223,7 +222,7 @@ def tile_members(sets: DataFrame) -> DataFrame:
     return found.join(tiles.select("shingle", "size", "low", "high"), "shingle")
 
 
-def _crossing_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _crossing_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, best_only: bool) -> DataFrame:
     """Pairs in the same tile that may be linked and belong to different ``groups``.
 
     In tiles of up to three sets, every pair holds the smallest or the largest, so they are done.
@@ -253,7 +252,7 @@ def _crossing_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame) -> D
         F.when(F.col("blocks") == 1, gathered).otherwise(F.col("tile")).alias("group"),
     )
     compared = dealt.join(sets.select("set", "bits"), "set").groupBy("group")
-    return _ordered(compared.applyInArrow(_compare_tiles, "a long, b long"))
+    return _ordered(compared.applyInArrow(_compare_tiles(best_only), "a long, b long"))
 
 
 def _allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,8 +260,8 @@ def _allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = np.arange(batch.num_rows)
         bits = pa.concat_arrays([batch.column("bits_a"), batch.column("bits_b")])
         n = np.concatenate([batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()])
-        allowed = may_link(bits, n, half, half + batch.num_rows)
-        yield batch.select(["a", "b"]).filter(pa.array(allowed))
+        bound = most_similar(bits, n, half, half + batch.num_rows)
+        yield batch.select(["a", "b"]).filter(pa.array(bound >= SIMILARITY))
 
 
 def _set_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,8 +318,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     columns = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
     kind = dict(columns.dtypes)["doc_id"]
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
     described = columns.mapInArrow(
-        _described(common_shingles(docs)), f"doc_id {kind}, key long, set long, n long, rare array<long>, bits binary"
+        _described(common), f"doc_id {kind}, key long, set long, n long, rare array<long>, bits binary"
     )
     described = stored(described, "described-texts")
     rows = stored(described.select("doc_id", "set", "n"), "shingle-counts")
@@ -331,8 +331,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     members = stored(tile_members(sets), "set-tiles")
     links = _verified(_links_to_ends(members, sets), sets, docs)
-    crossing = _crossing_pairs(members, sets, connected_components(links))
-    groups = connected_components(links.union(_verified(crossing, sets, docs)))
+    groups = connected_components(links)
+    for best_only in (True, False):  # the first connects most of what is left, so few pairs remain for the second
+        links = links.union(_verified(_crossing_pairs(members, sets, groups, best_only), sets, docs))
+        groups = connected_components(links)
 
     named = sets.select("set", "first_id").join(groups.withColumnRenamed("node", "set"), "set", "left")
     named = named.withColumn("component", F.coalesce("component", "set"))
