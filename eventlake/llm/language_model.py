@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = 5
 BLOCK_BYTES = 32 << 20  # text that one task counts or scores at a time; a longer text is alone
+MERGED_NGRAMS = 500_000  # n-grams of slices that wait to be added up, at least
 RUN_BYTES = 5  # a few words that trusted text does not use stand out in runs of so many bytes
 HELD_OUT = 5  # one of so many trusted texts sets the thresholds and is not counted
 QUANTILE = 0.99  # of the held-out documents' perplexities and surprises in a language
@@ -52,18 +53,34 @@ def text_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[places], owner
 
 
+def _summed(ngrams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in ascending order, with the sums of their counts."""
+    ngram, n = np.concatenate(ngrams), np.concatenate(counts)
+    order = np.argsort(ngram, kind="stable")
+    ngram, n = ngram[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], ngram[1:] != ngram[:-1]])[: len(ngram)])
+    return ngram[first], np.add.reduceat(n, first) if len(first) else n
+
+
 def _count(block: pa.Table) -> pa.Table:
-    """The different n-grams of a block, with their counts in the texts to learn from."""
-    grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    """The different n-grams of a block, with their counts in the texts to learn from.
+
+    Slices are added to the result as soon as they hold as many n-grams as it does, so no more
+    than about twice the result is in memory.
+    """
+    grams, counts, waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     for batch in slices(block.to_batches()):
         found, owner = text_ngrams(batch.column("text"))
-        learn = batch.column("learn").to_numpy(zero_copy_only=False)
-        for part, weight in ((found[learn[owner]], 1), (found[~learn[owner]], 0)):
+        learn = batch.column("learn").to_numpy(zero_copy_only=False)[owner]
+        for part, weight in ((found[learn], 1), (found[~learn], 0)):
             seen, n = np.unique(part, return_counts=True)
             grams.append(seen)
             counts.append(n * weight)
-    ngram, position = np.unique(np.concatenate(grams), return_inverse=True)
-    n = np.bincount(position, np.concatenate(counts), len(ngram)).astype(np.int64)
+            waiting += len(seen)
+        if waiting > max(len(grams[0]), MERGED_NGRAMS):
+            ngram, n = _summed(grams, counts)
+            grams, counts, waiting = [ngram], [n], 0
+    ngram, n = _summed(grams, counts)
     return pa.table([np.full(len(ngram), block["block"][0].as_py()), ngram, n], schema=_COUNTS)
 
 
