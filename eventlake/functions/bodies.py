@@ -96,21 +96,27 @@ def event_of(text: Column, typed: Column, data: Column | None) -> Column:
     return F.when(text.isNotNull(), F.struct(*[v.alias(n) for n, v in fields.items()], failed.alias("failed")))
 
 
-def parse_event(body: Column) -> Column:
-    """Parse one body as an event struct, with the field rules of landing files.
+def parse_event(body: Column, keep_data: bool = True) -> Column:
+    """Parse one body as an array of one event struct, with the field rules of landing files.
 
     Keys match case-sensitively and a repeated key keeps its last value; unknown keys are
     ignored.  application and type are text or another scalar's JSON text, timestamp is ISO-8601
     text or a number of epoch seconds, and data is an object.  Any other value becomes null.
+    The event is null if the body is no JSON object.  Explode the array: taking fields of the
+    expression itself would parse the body again for each of them.
     """
     texts = F.array(F.from_json(body, TEXT_FIELDS, STRICT_JSON))
-    data = F.from_json(body, DATA_FIELD, STRICT_JSON)["data"]
 
-    def event(text: Column) -> Column:
-        typed = F.when(_type_is_open(text), F.from_json(body, TYPED_FIELDS, STRICT_JSON))
-        return event_of(text, typed, data)
+    def parts(text: Column) -> Column:
+        fields = [text.alias("text"), F.when(_type_is_open(text), F.from_json(body, TYPED_FIELDS, STRICT_JSON)).alias("typed")]
+        if keep_data:
+            fields.append(F.from_json(body, DATA_FIELD, STRICT_JSON)["data"].alias("data"))
+        return F.struct(*fields)
 
-    return F.transform(texts, event)[0]
+    # Each step names what the next one uses more than once.
+    return F.transform(
+        F.transform(texts, parts), lambda p: event_of(p["text"], p["typed"], p["data"] if keep_data else None)
+    )
 
 
 def _last_value_ci(entries: Column, name: str) -> Column:

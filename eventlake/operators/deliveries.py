@@ -43,10 +43,11 @@ def parsed_events(deliveries: DataFrame, keep_data: bool = True) -> DataFrame:
     Adds application, timestamp, type, (data) and canonical_type; keeps the delivery columns.
     """
     cols = ["application", "timestamp", "type"] + (["data"] if keep_data else [])
-    ok = accepted(classify_bodies(deliveries)).withColumn("_e", parse_event(F.col("body")))
-    return ok.select(
-        *[c for c in deliveries.columns], *[F.col("_e")[c].alias(c) for c in cols]
-    ).withColumn("canonical_type", normalize_event_type(F.col("type")))
+    ok = accepted(classify_bodies(deliveries))
+    parsed = ok.select(*deliveries.columns, F.explode(parse_event(F.col("body"), keep_data)).alias("_e"))
+    return parsed.select(*deliveries.columns, *[F.col("_e")[c].alias(c) for c in cols]).withColumn(
+        "canonical_type", normalize_event_type(F.col("type"))
+    )
 
 
 def first_delivery_events(
@@ -61,17 +62,20 @@ def first_delivery_events(
     Columns: message_id, arrival_ts, receive_count, application, timestamp, type, [data],
     canonical_type.
     """
-    event = parse_event(F.col("body"))
-    fields = [event["application"].alias("application"), event["timestamp"].alias("timestamp"), event["type"].alias("type")]
-    if keep_data:
-        data = event["data"]
-        if data_keys:
-            keys = list(data_keys)
-            data = F.map_filter(data, lambda k, v: k.isin(keys))
-        fields.append(data.alias("data"))
+    parsed = deliveries.select(
+        "message_id",
+        "arrival_ts",
+        "receive_count",
+        body_kind(F.col("body")).alias("body_kind"),
+        F.explode(parse_event(F.col("body"), keep_data)).alias("e"),
+    )
     names = ["application", "timestamp", "type"] + (["data"] if keep_data else [])
-    row = F.struct("arrival_ts", "receive_count", body_kind(F.col("body")).alias("body_kind"), *fields)
-    first = deliveries.groupBy("message_id").agg(
+    fields = {name: F.col("e")[name] for name in names}
+    if keep_data and data_keys:
+        keys = list(data_keys)
+        fields["data"] = F.map_filter(fields["data"], lambda k, v: k.isin(keys))
+    row = F.struct("arrival_ts", "receive_count", "body_kind", *[value.alias(name) for name, value in fields.items()])
+    first = parsed.groupBy("message_id").agg(
         F.min_by(row, F.struct("receive_count", "arrival_ts")).alias("f")
     )
     return (

@@ -35,21 +35,25 @@ def _has_trailing_text(payload):
     return ~clean
 
 
-def corrupt_landing_report(batches: DataFrame) -> DataFrame:
-    """Classify every landing file: empty, spoilt, trailing, field_errors or ok."""
-    parsed = parse_payloads(batches.select("batch_key", "payload"))
+def file_status():
+    """Status of a file parsed by ``parse_payloads``: empty, spoilt, trailing, field_errors or ok."""
     state = F.col("state")
-    status = (
+    return (
         F.when(state == F.lit(EMPTY), F.lit(EMPTY))
         .when(state == F.lit(SPOILT), F.lit(SPOILT))
         .when(_has_trailing_text(F.col("payload")), F.lit(TRAILING))
         .when(F.col("field_error"), F.lit(FIELD_ERRORS))
         .otherwise(F.lit(OK))
     )
+
+
+def corrupt_landing_report(batches: DataFrame) -> DataFrame:
+    """Classify every landing file: empty, spoilt, trailing, field_errors or ok."""
+    parsed = parse_payloads(batches.select("batch_key", "payload"))
     return parsed.select(
         "batch_key",
-        status.alias("status"),
-        _rows_given(state, F.col("events")).alias("n_rows"),
+        file_status().alias("status"),
+        _rows_given(F.col("state"), F.col("events")).alias("n_rows"),
         F.octet_length("payload").cast("bigint").alias("n_bytes"),
     )
 

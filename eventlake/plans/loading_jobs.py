@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.operators.recovery import recover_events
 from eventlake.operators.deliveries import accepted, classify_bodies, dedupe_redelivered, quarantined
 from eventlake.operators.enrich import to_table_rows
 from eventlake.functions.bodies import parse_event
@@ -55,7 +56,8 @@ def group_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages_to_rows(accepted_deliveries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Event-table rows from deliveries whose body is one JSON object, plus ``extra`` columns."""
-    parsed = accepted_deliveries.select(*extra, parse_event(F.col("body")).alias("e")).select(*extra, "e.*")
+    parsed = accepted_deliveries.select(*extra, F.explode(parse_event(F.col("body"), keep_data=False)).alias("e"))
+    parsed = parsed.select(*extra, "e.*")
     return to_table_rows(parsed, extra=extra)
 
 
@@ -104,6 +106,23 @@ def ingest_messages_once(
     return scan_event_table(spark, root)
 
 
+def recover_landing_events(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Add the events lost in spoilt landing files to the table, and return all of them.
+
+    The table's files carry batch_key and position for recovered events.  A load is committed as
+    a whole, so files whose events are stored already are skipped and a second run adds nothing.
+    """
+    configure(spark)
+    root = table_root or run_dir(spark, "event_table")
+    recovered = recover_events(landing_files(spark, data_dir)).checkpoint()
+    new = recovered
+    if path_exists(spark, root):
+        stored = spark.read.schema("batch_key STRING").parquet(root).where("batch_key IS NOT NULL").distinct()
+        new = recovered.join(stored, "batch_key", "left_anti")
+    write_event_table(new, root, extra=("batch_key", "position"))
+    return recovered
+
+
 def landing_to_daily_type_counts(spark: SparkSession, data_dir: str, database: str = "telemetry") -> DataFrame:
     """The whole path in one job: load the landing batches into the partitioned table, publish
     it with its projected view, and count elearn's events per day and type through the view.

@@ -98,6 +98,11 @@ def assign_batches(spark: SparkSession, data_dir: str, window_seconds: int = 300
     )
 
 
+def consumer_outages(spark: SparkSession, data_dir: str, min_gap: float = 3600) -> DataFrame:
+    """Spells in which the queue consumer received nothing, with the events that had to wait."""
+    return reports.consumer_outages(_deliveries(spark, data_dir), min_gap)
+
+
 def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of error events (first deliveries) by message template and top stack frame."""
     errors = ops.first_delivery_events(_deliveries(spark, data_dir), data_keys=["message", "stack"]).where(

@@ -86,7 +86,7 @@ def test_field_rules(spark):
     micros = F.unix_micros("timestamp").alias("ts")
     for r in scan_payloads(rows).select("batch_key", "application", micros, "type", "data", "is_corrupt").collect():
         assert tuple(r)[1:] == ELEMENTS[int(r.batch_key)][1:], ELEMENTS[int(r.batch_key)][0]
-    bodies = rows.select("batch_key", parse_event(F.col("body")).alias("e")).select("batch_key", "e.*")
+    bodies = rows.select("batch_key", F.explode(parse_event(F.col("body"))).alias("e")).select("batch_key", "e.*")
     for r in bodies.select("batch_key", "application", micros, "type", "data", "failed").collect():
         assert tuple(r)[1:] == ELEMENTS[int(r.batch_key)][1:], ELEMENTS[int(r.batch_key)][0]
 
@@ -183,7 +183,7 @@ def test_pack_then_scan_returns_the_bodies(spark, folder, request):
     assert packed.agg(F.sum("n_records")).collect()[0][0] == ok.count()
     cols = ["application", F.unix_micros("timestamp").alias("ts"), "type", F.to_json("data").alias("d")]
     scanned = scan_payloads(packed).select(*cols)
-    direct = ok.select(parse_event(F.col("body")).alias("e")).select("e.*").select(*cols)
+    direct = ok.select(F.explode(parse_event(F.col("body"))).alias("e")).select("e.*").select(*cols)
     assert scanned.exceptAll(direct).count() == 0 and direct.exceptAll(scanned).count() == 0
     # Accepted bodies never spoil a batch, though a bad field value still flags its batch.
     assert corrupt_landing_report(packed).where(F.col("status").isin("spoilt", "trailing")).count() == 0
