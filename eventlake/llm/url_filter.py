@@ -59,11 +59,12 @@ def _with_ngrams(urls: DataFrame, url: str) -> DataFrame:
     return urls.withColumn("__ngrams", grams)
 
 
-def train_url_classifier(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
+def train_url_classifier(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel | None:
     """Logistic regression on hashed n-grams of labelled URLs (``url``, ``blocked`` 0 or 1).
 
     Training uses at most ``max_rows`` rows, chosen by the URL's hash, so a larger table does
-    not make the model's training job larger.  Rows without a label are left out.
+    not make the model's training job larger.  Rows without a label are left out; without any
+    labelled row there is no model.
     """
     rows = labelled.where("blocked is not null").select("url", F.col("blocked").cast("double").alias("__label"))
     rows = _with_ngrams(rows.orderBy(F.xxhash64("url"), "url", "__label").limit(max_rows), "url")
@@ -77,13 +78,14 @@ def train_url_classifier(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         regParam=1e-3,
         maxIter=30,
     )
-    return Pipeline(stages=[hashing, regression]).fit(rows.repartition(8).cache())
+    rows = rows.repartition(8).cache()
+    return None if rows.isEmpty() else Pipeline(stages=[hashing, regression]).fit(rows)
 
 
 def filter_urls(
     urls: DataFrame,
     rules: Sequence[Rule],
-    model: PipelineModel,
+    model: PipelineModel | None,
     url: str = "url",
     threshold: float = 0.5,
 ) -> DataFrame:
@@ -91,12 +93,16 @@ def filter_urls(
 
     The longest fitting rule decides; where none fits, the classifier does.  A null URL or one
     without ``://`` has an empty host and path and is judged by the classifier like any other.
+    Without a model, URLs that no rule fits are allowed and have no block_probability.
     All rows and the columns of ``urls`` are kept; columns named like the new ones are replaced.
     """
     judged = _with_ngrams(urls.drop("host", "path", "rule", "block_probability", "verdict"), url)
     judged = judged.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     judged = judged.withColumn("__rule", longest_rule(F.col("host"), F.col("path"), rules))
-    scored = model.transform(judged).withColumn("block_probability", vector_to_array("__probability")[1])
+    if model is None:
+        scored = judged.withColumn("block_probability", F.lit(None).cast("double"))
+    else:
+        scored = model.transform(judged).withColumn("block_probability", vector_to_array("__probability")[1])
     learned = F.when(F.col("block_probability") >= threshold, "block").otherwise("allow")
     return scored.withColumns(
         {"rule": F.col("__rule.rule"), "verdict": F.coalesce("__rule.verdict", learned)}

@@ -118,3 +118,14 @@ def test_shard_files_hold_whole_documents(spark, scratch):
     for path in glob.glob(f"{scratch}/shards/shard=*/*.parquet"):
         slots = pq.read_table(path, columns=["slot"], partitioning=None)["slot"].to_pylist()
         assert slots == list(range(slots[0], slots[0] + len(slots)))
+
+
+def test_url_rules_without_labels(spark):
+    urls = spark.createDataFrame([("http://bad.org/x",), ("http://other.org/",), (None,)], "url string")
+    model = url_filter.train_url_classifier(spark.createDataFrame([], "url string, blocked int"))
+    judged = url_filter.filter_urls(urls, [url_filter.Rule("bad.org", "/", "block")], model).collect()
+    assert [(r.rule, r.verdict, r.block_probability) for r in judged] == [
+        ("bad.org/", "block", None),
+        (None, "allow", None),
+        (None, "allow", None),
+    ]
