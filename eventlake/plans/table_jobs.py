@@ -55,7 +55,7 @@ def access_log_ingest(
     rows = kept.withColumn("request_date", F.to_date("request_ts")).select(*ACCESS_TABLE_COLUMNS)
     with session_conf(spark, WRITE_TASKS_CONF):
         rows.hint("rebalance", "request_date").write.mode("append").partitionBy("request_date").parquet(root)
-    return spark.read.parquet(root).select(*ACCESS_TABLE_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(root).select(*ACCESS_TABLE_COLUMNS)
 
 
 BATCH_COLUMNS = ["batch_key", "window_start", "batch_seq", "n_records", "payload"]

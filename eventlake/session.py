@@ -69,6 +69,12 @@ def filesystem_of(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its filesystem, as Spark resolves it: a path without one lies in the default one."""
+    filesystem, hpath = filesystem_of(spark, path)
+    return filesystem.makeQualified(hpath).toString()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the workspace for one run of one job."""
     path = f"{workspace(spark)}/{name}/{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.schemas import MESSAGE_SCHEMA
-from eventlake.session import WRITE_TASKS_CONF, session_conf
+from eventlake.session import WRITE_TASKS_CONF, qualified, session_conf
 
 # Ship this module's task functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,12 +20,12 @@ _WRITTEN = "batch_key string, n_bytes bigint"
 
 
 def open_filesystem(root: str):
-    """An Arrow filesystem and base path for a local path or a URI such as s3:// or hdfs://."""
+    """An Arrow filesystem and base path for a qualified path such as file:/, s3:// or hdfs://."""
     from pyarrow import fs as pafs
 
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
+    return pafs.FileSystem.from_uri(root)
 
 
 def _write_objects(root: str):
@@ -56,7 +56,9 @@ def write_landing_batches(batches: DataFrame, root: str) -> DataFrame:
     itself (local, HDFS or object-store paths through Arrow's filesystems).  Returns the keys
     written with their sizes; the write happens when that result is computed.
     """
-    return batches.select("batch_key", "payload").mapInPandas(_write_objects(root), _WRITTEN)
+    return batches.select("batch_key", "payload").mapInPandas(
+        _write_objects(qualified(batches.sparkSession, root)), _WRITTEN
+    )
 
 
 def write_quarantine(rejected: DataFrame, root: str, mode: str = "append") -> None:

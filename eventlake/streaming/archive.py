@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.session import path_exists
+from eventlake.session import path_exists, qualified
 from eventlake.sinks.landing import open_filesystem
 from eventlake.sources.landing import list_landing_area
 from eventlake.streaming.jobs import ingest_landing_stream
@@ -41,7 +41,8 @@ def archive_files(names: DataFrame, landing_dir: str, archive_dir: str) -> None:
 
     The moves run in tasks over the list of names; bytes are not read or rewritten.
     """
-    names.select("name").mapInPandas(_mover(landing_dir, archive_dir), "name string").write.format("noop").mode(
+    folders = [qualified(names.sparkSession, path) for path in (landing_dir, archive_dir)]
+    names.select("name").mapInPandas(_mover(*folders), "name string").write.format("noop").mode(
         "overwrite"
     ).save()
 
