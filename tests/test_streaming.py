@@ -120,6 +120,8 @@ def test_landing_stream_restarts_without_loss_or_repeat(spark, sf0001, scratch):
 
     land(batches[:2])
     assert ingest() == rows_of(batches[:2])
+    files = [sum(f.endswith(".parquet") for f in names) for _, _, names in os.walk(table)]
+    assert max(files) == 1  # in each partition
     assert ingest() == rows_of(batches[:2])
     land(batches[2:3])
     assert ingest() == rows_of(batches[:3])
