@@ -19,8 +19,11 @@ def escape_partition_value(value: Column) -> Column:
         chars,
         lambda c: F.when(c.rlike(_ESCAPE_CLASS), F.concat(F.lit("%"), F.upper(F.hex(c)))).otherwise(c),
     )
-    return F.when(value.isNull() | (value == F.lit("")), F.lit(DEFAULT_PARTITION)).otherwise(
-        F.array_join(escaped, "")
+    # Most names have nothing to escape and skip the work on single characters.
+    return (
+        F.when(value.isNull() | (value == F.lit("")), F.lit(DEFAULT_PARTITION))
+        .when(value.rlike(_ESCAPE_CLASS), F.array_join(escaped, ""))
+        .otherwise(value)
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -121,3 +122,30 @@ def _events_table(spark, data_dir):
     from eventlake.sources.tables import event_history
 
     return event_history(spark, data_dir)
+
+
+def test_a_load_repeated_under_its_name_adds_only_missing_files(spark, scratch):
+    write_event_table(_rows(spark), f"{scratch}/t", load="one")
+    files = sorted(os.path.join(root, f) for root, _, names in os.walk(f"{scratch}/t") for f in names)
+    os.rename(files[0], f"{scratch}/lost")  # as if the run had ended before it named this file
+    write_event_table(_rows(spark), f"{scratch}/t", load="one")
+    assert scan_event_table(spark, f"{scratch}/t").count() == len(ROWS)
+    write_event_table(_rows(spark), f"{scratch}/t", load="two")
+    assert scan_event_table(spark, f"{scratch}/t").count() == 2 * len(ROWS)
+
+
+def test_tasks_hold_a_bounded_part_of_a_file(monkeypatch):
+    """A file far larger than a row group is written in pieces, in one file for each run of rows."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from eventlake.sinks import event_table
+
+    monkeypatch.setattr(event_table, "ROW_GROUP_BYTES", 1000)
+    with tempfile.TemporaryDirectory() as folder:
+        batches = [pa.RecordBatch.from_pydict({"type": ["Error"] * 100, "_file": ["a/0"] * 100}) for _ in range(9)]
+        batches.append(pa.RecordBatch.from_pydict({"type": ["Trace"] * 3, "_file": ["a/0", "b/0", "b/0"]}))
+        written = [row for b in event_table._write_runs(f"file:{folder}", "x")(iter(batches)) for row in b.to_pylist()]
+        assert [r["name"] for r in written] == ["a/part-x-0.parquet", "b/part-x-0.parquet"]
+        first, second = (pq.ParquetFile(f"{folder}/{r['hidden']}").metadata for r in written)
+        assert (first.num_rows, second.num_rows) == (901, 2) and first.num_row_groups > 3
