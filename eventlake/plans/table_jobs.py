@@ -14,7 +14,7 @@ from eventlake.operators.event_reports import visible_daily_type_counts
 from eventlake.operators.gateway_reports import retain_recent, type_access_log
 from eventlake.session import WRITE_TASKS_CONF, configure, run_dir, session_conf
 from eventlake.sinks.export import export_query_result as _export, read_exported
-from eventlake.sinks.landing import read_dated_archive, write_dated_archive, write_landing_batches, write_quarantine
+from eventlake.sinks.landing import read_dated_archive, store_landing_batches, write_dated_archive, write_quarantine
 from eventlake.sources.tables import access_log, event_history, queue_messages
 
 EXPORT_COLUMNS = ["application", "timestamp_year", "timestamp_month", "timestamp_day", "type", "n_events"]
@@ -81,7 +81,7 @@ def pack_messages(
     packed = pack_batches(assign_batches(ok, window_seconds, cap), window_seconds).select(*BATCH_COLUMNS)
     packed.write.mode("overwrite").parquet(batches_root)
     stored = spark.read.parquet(batches_root)
-    write_landing_batches(stored, landing_root).write.format("noop").mode("overwrite").save()
+    store_landing_batches(stored, landing_root)
     return stored
 
 

@@ -227,3 +227,17 @@ def test_several_landing_folders_read_as_one_bag(spark, sf0001, scratch):
     cols = ["batch_key", "application", F.unix_micros("timestamp").alias("ts"), "type", "is_corrupt"]
     direct = scan_payloads(batches).select(*cols)
     assert both.select(*cols).exceptAll(direct).count() == 0 and direct.exceptAll(both.select(*cols)).count() == 0
+
+
+def test_few_payloads_reach_a_task_at_once(spark, scratch, monkeypatch):
+    """Sixty made-up payloads of 1 MB in one task come in batches of less than half of them."""
+    from eventlake.sinks import landing
+
+    def sizes(batches):
+        for batch in batches:
+            assert batch.nbytes < 30 << 20, "too many payloads at once"
+            yield batch.select(["batch_key"])
+
+    monkeypatch.setattr(landing, "write_landing_batches", lambda rows, root: rows.mapInArrow(sizes, "batch_key string"))
+    payloads = spark.range(0, 60, 1, 1).select(F.col("id").cast("string").alias("batch_key"), F.expr("repeat('x', 1 << 20)").alias("payload"))
+    landing.store_landing_batches(payloads, scratch)
