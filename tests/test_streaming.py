@@ -122,6 +122,8 @@ def test_landing_stream_restarts_without_loss_or_repeat(spark, sf0001, scratch):
     assert ingest() == rows_of(batches[:2])
     files = [sum(f.endswith(".parquet") for f in names) for _, _, names in os.walk(table)]
     assert max(files) == 1  # in each partition
+    written = [f for _, _, names in os.walk(table) for f in names if f.endswith(".parquet")]
+    assert len({f.rsplit("-", 2)[0] for f in written}) == 1 and "None" not in written[0]  # one stream's name
     assert ingest() == rows_of(batches[:2])
     land(batches[2:3])
     assert ingest() == rows_of(batches[:3])
