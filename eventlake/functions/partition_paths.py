@@ -27,6 +27,32 @@ def escape_partition_value(value: Column) -> Column:
     )
 
 
+def _unescape(text: Column) -> Column:
+    """``text`` with every %XX replaced; a plus sign stays one."""
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.coalesce(decoded, text)).otherwise(text)
+
+
+def folder_of(file: Column) -> Column:
+    """The path of a file without its name."""
+    return F.regexp_replace(file, "/[^/]*$", "")
+
+
+def partition_values(file: Column) -> list[Column]:
+    """application, timestamp_year, timestamp_month and timestamp_day as the folders of a file name them.
+
+    ``file`` is a path as ``_metadata.file_path`` gives it, which escapes the folders' names again.
+    """
+
+    def value(level: int) -> Column:
+        folder = F.substring_index(F.substring_index(file, "/", -level - 1), "/", 1)
+        return F.nullif(F.substring_index(folder, "=", -1), F.lit(DEFAULT_PARTITION))
+
+    days = ["timestamp_day", "timestamp_month", "timestamp_year"]
+    dates = [value(level).cast("int").alias(name) for level, name in enumerate(days, 1)]
+    return [_unescape(_unescape(value(4))).alias("application"), *reversed(dates)]
+
+
 def partition_dir(application: Column, year: Column, month: Column, day: Column) -> Column:
     """'application=A/timestamp_year=Y/timestamp_month=M/timestamp_day=D', as written."""
 

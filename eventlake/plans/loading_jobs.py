@@ -98,7 +98,7 @@ def ingest_messages_once(
     for path in (root, qroot):
         if lo is not None and path_exists(spark, path):
             # Queue ids grow over time: the id range lets Parquet statistics skip older files.
-            stored = spark.read.schema("message_id BIGINT").parquet(path).where(F.col("message_id").between(lo, hi))
+            stored = spark.read.schema("message_id BIGINT").option("recursiveFileLookup", "true").parquet(path).where(F.col("message_id").between(lo, hi))
             new = new.join(stored, "message_id", "left_anti")
     classified = classify_bodies(new).checkpoint()
     write_quarantine(quarantined(classified), qroot)
@@ -117,7 +117,8 @@ def recover_landing_events(spark: SparkSession, data_dir: str, table_root: str |
     recovered = recover_events(landing_files(spark, data_dir)).checkpoint()
     new = recovered
     if path_exists(spark, root):
-        stored = spark.read.schema("batch_key STRING").parquet(root).where("batch_key IS NOT NULL").distinct()
+        files = spark.read.schema("batch_key STRING").option("recursiveFileLookup", "true").parquet(root)
+        stored = files.where("batch_key IS NOT NULL").distinct()
         new = recovered.join(stored, "batch_key", "left_anti")
     write_event_table(new, root, extra=("batch_key", "position"))
     return recovered

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.partition_paths import escape_partition_value, partition_dir
-from eventlake.session import WRITE_TASKS_CONF, filesystem_of, qualified, session_conf
+from eventlake.session import WRITE_TASKS_CONF, filesystem_of, qualified, run_dir, session_conf
 from eventlake.schemas import KEYS, STORED_COLUMNS
 from eventlake.sinks.landing import open_filesystem
 
@@ -80,7 +80,7 @@ def write_event_table(
     columns are stored in the files beside timestamp and type.
     """
     with session_conf(rows.sparkSession, WRITE_TASKS_CONF):
-        dealt = _gather_files(storage_shape(rows, extra), rows_per_file)
+        dealt = _gather_files(_computed_once(storage_shape(rows, extra)), rows_per_file)
         if mode == "append":
             write_partition_files(dealt, root, load or uuid.uuid4().hex)
         else:
@@ -88,6 +88,13 @@ def write_event_table(
             dealt.write.mode(mode).option("maxRecordsPerFile", rows_per_file).partitionBy(*KEYS).parquet(root)
 
 
+def _computed_once(shaped: DataFrame) -> DataFrame:
+    """The rows from files in the shared work area: they are read twice, and parsing them costs more."""
+    path = f"{run_dir(shaped.sparkSession, 'new-rows')}/rows"
+    shaped.write.parquet(path)
+    return shaped.sparkSession.read.schema(shaped.schema).parquet(path)
+
+
 def _write_runs(target: str, load: str):
     """Writes each run of rows with the same folder and slice to a hidden file of its own."""
 

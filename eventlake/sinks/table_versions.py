@@ -12,22 +12,23 @@ registrations of earlier versions stay, so readers that began earlier can finish
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.enrich import add_date_parts
 from eventlake.operators.visibility import DEFAULT_PROJECTION, Projection
-from eventlake.schemas import EVENT_TABLE_SCHEMA, KEYS, OUTPUT_COLUMNS
+from eventlake.functions.partition_paths import folder_of, partition_values
+from eventlake.schemas import KEYS, OUTPUT_COLUMNS
 from eventlake.sinks.event_table import write_event_table
-from eventlake.sources.event_table import with_full_names
+from eventlake.sources.event_table import read_event_files, with_full_names
 
 FILE_BYTES = 128 << 20
 # Names an older writer gave to events without an application.
 MISSING_NAMES = ["None", "nan", ""]
 VERSION_PROPERTY = "eventlake.version"
+FOLDERS_PROPERTY = "eventlake.folders"
 _ADDED_AT_ONCE = 1_000
 _DDL = (
     "`timestamp` TIMESTAMP, `type` STRING, application STRING, "
@@ -48,27 +49,39 @@ def _same_partition(left: str, right: str):
 def partition_folders(table: DataFrame) -> DataFrame:
     """KEYS, folder, n_files and n_bytes of every partition that holds rows.
 
-    ``table`` is a folder read with its schema or a registered version.  Only partition values and
-    file sizes are read, not the events.
+    ``table`` is a registered version.  Only partition values and file sizes are read, not the events,
+    but every file is opened.
     """
     path = F.col("_metadata.file_path")
     names = ["application_name"] if "application_name" in table.columns else []
     files = with_full_names(table.select(*names, *KEYS, path.alias("path"), F.col("_metadata.file_size").alias("size")))
-    folder = F.regexp_replace("path", "/[^/]*$", "")
     return (
         files.groupBy(*KEYS, "path")
         .agg(F.first("size").alias("size"))
-        .groupBy(*KEYS, folder.alias("folder"))
+        .groupBy(*KEYS, folder_of(F.col("path")).alias("folder"))
         .agg(F.count(F.lit(1)).alias("n_files"), F.sum("size").alias("n_bytes"))
     )
 
 
-def _register(spark: SparkSession, database: str, name: str, folders: Iterable[Row]) -> str:
-    """Create an external table of the given partition folders, under a new name."""
+def listed_folders(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """KEYS, folder, n_files and n_bytes of every partition under ``roots``, from a list of their files.
+
+    Only files of applications whose names are too long for a folder are opened.
+    """
+    path = F.col("_metadata.file_path")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
+    files = files.select(*partition_values(path), folder_of(path).alias("folder"), F.col("_metadata.file_size").alias("size"))
+    found = files.groupBy(*KEYS, "folder").agg(F.count(F.lit(1)).alias("n_files"), F.sum("size").alias("n_bytes"))
+    names = read_event_files(spark, roots, folder_of(path).alias("folder")).where(F.col("application").startswith("~"))
+    return with_full_names(found.join(names.groupBy("folder").agg(F.max("application_name").alias("application_name")), "folder", "left"))
+
+
+def _register(spark: SparkSession, database: str, name: str, folders: DataFrame) -> str:
+    """Create an external table of the given partition ``folders``, under a new name."""
     version = f"`{database}`.`{name}_v{uuid.uuid4().hex[:12]}`"
     partitions = [
         f"PARTITION ({', '.join(f'{key}={_literal(row[key])}' for key in KEYS)}) LOCATION {_literal(unquote(row.folder))}"
-        for row in folders
+        for row in folders.select(*KEYS, "folder").collect()
     ]
     # The table's own location holds no files; partitions may lie in any folder.
     root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{uuid.uuid4().hex}"
@@ -83,10 +96,17 @@ def _require_view(spark: SparkSession, name: str) -> None:
         raise ValueError(f"{name} is a table; publishing under its name would hide or delete its data")
 
 
-def _switch(spark: SparkSession, database: str, name: str, version: str) -> None:
-    """Show ``version`` to all readers, by one update of the catalog."""
+def _switch(spark: SparkSession, database: str, name: str, folders: DataFrame) -> None:
+    """Show a version made of the partition ``folders`` to all readers, by one update of the catalog.
+
+    The list of folders is stored beside the version, so that later changes need not open its files.
+    """
+    listed = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{uuid.uuid4().hex}"
+    folders.select(*KEYS, "folder").write.parquet(listed)
+    version = _register(spark, database, name, spark.read.parquet(listed))
+    properties = f"'{VERSION_PROPERTY}' = {_literal(version)}, '{FOLDERS_PROPERTY}' = {_literal(listed)}"
     spark.sql(
-        f"CREATE OR REPLACE VIEW `{database}`.`{name}_all` TBLPROPERTIES ('{VERSION_PROPERTY}' = {_literal(version)}) "
+        f"CREATE OR REPLACE VIEW `{database}`.`{name}_all` TBLPROPERTIES ({properties}) "
         f"AS SELECT {', '.join(OUTPUT_COLUMNS)} FROM {version}"
     )
 
@@ -103,8 +123,7 @@ def publish_event_database(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for view in (f"{name}_all", name):
         _require_view(spark, f"`{database}`.`{view}`")
-    found = partition_folders(spark.read.schema(EVENT_TABLE_SCHEMA).parquet(root))
-    _switch(spark, database, name, _register(spark, database, name, found.collect()))
+    _switch(spark, database, name, listed_folders(spark, [root]))
     ranges = {"timestamp_year": p.years, "timestamp_month": p.months, "timestamp_day": p.days}
     conditions = [f"application IN ({', '.join(map(_literal, p.applications))})"]
     conditions += [f"{column} BETWEEN {low} AND {high}" for column, (low, high) in ranges.items()]
@@ -114,10 +133,23 @@ def publish_event_database(
     )
 
 
+def _properties(spark: SparkSession, database: str, name: str) -> dict[str, str]:
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}_all`").collect()}
+
+
 def current_version(spark: SparkSession, database: str, name: str = "events") -> DataFrame:
     """The registered table that readers of ``<name>_all`` see now."""
-    found = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}_all` ('{VERSION_PROPERTY}')").first()
-    return spark.table(found["value"])
+    return spark.table(_properties(spark, database, name)[VERSION_PROPERTY])
+
+
+def current_folders(spark: SparkSession, database: str, name: str = "events") -> DataFrame:
+    """KEYS, folder, n_files and n_bytes of the partitions that readers of ``<name>_all`` see now."""
+    listed = _properties(spark, database, name).get(FOLDERS_PROPERTY)
+    known = spark.read.parquet(listed) if listed else None
+    if known is None or known.isEmpty():
+        return partition_folders(current_version(spark, database, name))
+    roots = known.select(F.regexp_replace("folder", "(/[^/]*){4}$", "").alias("root")).distinct().collect()
+    return known.join(listed_folders(spark, [unquote(r.root) for r in roots]).drop(*KEYS), "folder")
 
 
 def published_partitions(spark: SparkSession, database: str, name: str = "events") -> DataFrame:
@@ -139,22 +171,21 @@ def replace_partitions(
     that fails before the switch changes nothing for them.
     """
     write_event_table(rows, folder)
-    before = partition_folders(current_version(spark, database, name)).alias("before")
+    before = current_folders(spark, database, name).alias("before")
     kept = before.join(gone.alias("gone"), _same_partition("before", "gone"), "left_anti")
-    new = partition_folders(spark.read.schema(EVENT_TABLE_SCHEMA).parquet(folder))
-    _switch(spark, database, name, _register(spark, database, name, kept.collect() + new.collect()))
+    _switch(spark, database, name, kept.unionByName(listed_folders(spark, [folder])))
 
 
 def _rows_of(spark: SparkSession, database: str, name: str, folders: DataFrame) -> DataFrame:
     """The rows in the given partition folders, read from these folders alone."""
-    return spark.table(_register(spark, database, f"{name}_part", folders.collect())).select(*OUTPUT_COLUMNS)
+    return spark.table(_register(spark, database, f"{name}_part", folders)).select(*OUTPUT_COLUMNS)
 
 
 def compact_partitions(
     spark: SparkSession, database: str, name: str, folder: str, file_bytes: int = FILE_BYTES
 ) -> None:
     """Rewrite partitions that have more files than their size needs; all others stay as they are."""
-    found = partition_folders(current_version(spark, database, name))
+    found = current_folders(spark, database, name)
     scattered = found.where(F.col("n_files") > F.ceil(F.col("n_bytes") / file_bytes)).checkpoint()
     if scattered.isEmpty():
         return
@@ -178,7 +209,7 @@ def repair_partitions(spark: SparkSession, database: str, name: str, folder: str
     touched = moved.select(F.explode(F.array("stored", "filed")).alias("k")).select("k.*").distinct().checkpoint()
     if touched.isEmpty():
         return
-    folders = partition_folders(current_version(spark, database, name)).alias("all")
+    folders = current_folders(spark, database, name).alias("all")
     opened = folders.join(touched.alias("touched"), _same_partition("all", "touched"), "left_semi")
     replace_partitions(spark, database, name, touched, repaired(_rows_of(spark, database, name, opened)), folder)
 

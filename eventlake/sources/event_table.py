@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventlake.schemas import EVENT_TABLE_SCHEMA, OUTPUT_COLUMNS
+from eventlake.functions.partition_paths import partition_values
+from eventlake.schemas import EVENT_TABLE_SCHEMA, KEYS, OUTPUT_COLUMNS
 
 
 def stored_date(df: DataFrame):
@@ -53,6 +55,17 @@ def with_full_names(df: DataFrame) -> DataFrame:
     return df.withColumn("application", F.coalesce("application_name", "application")).drop("application_name")
 
 
+def read_event_files(spark: SparkSession, root: str | list[str], *extra: Column) -> DataFrame:
+    """Rows of all files under ``root`` in the columns of EVENT_TABLE_SCHEMA, then ``extra`` ones.
+
+    Partition values are taken from each file's path, and conditions on them still select the files
+    to open.  Spark's own discovery of partitions takes time with the square of their number.
+    """
+    stored = T.StructType([field for field in EVENT_TABLE_SCHEMA if field.name not in KEYS])
+    files = spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(*([root] if isinstance(root, str) else root))
+    return files.select(*stored.fieldNames(), *partition_values(F.col("_metadata.file_path")), *extra)
+
+
 def scan_event_table(
     spark: SparkSession, root: str, from_day: dt.date | None = None, to_day: dt.date | None = None
 ) -> DataFrame:
@@ -61,5 +74,5 @@ def scan_event_table(
     The explicit schema keeps application as text ('007' stays '007').  An optional inclusive
     day range is judged on the stored date parts and prunes partitions.
     """
-    df = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(root)
+    df = read_event_files(spark, root)
     return with_full_names(limit_to_days(df, from_day, to_day)).select(*OUTPUT_COLUMNS)

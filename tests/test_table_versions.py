@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from eventlake.schemas import KEYS, OUTPUT_COLUMNS
 from eventlake.session import configure
 from eventlake.sinks import table_versions as versions
 from eventlake.sinks.event_table import write_event_table
+from eventlake.sources.event_table import scan_event_table
 from tests.test_event_table import LONG, ROWS, SCHEMA
 
 DB = "versions_test"
@@ -128,3 +130,17 @@ def test_an_empty_table_can_be_published_and_maintained(spark, scratch):
     versions.compact_partitions(spark, DB, "nothing", f"{scratch}/a")
     versions.repair_partitions(spark, DB, "nothing", f"{scratch}/b")
     assert spark.table(f"{DB}.nothing_all").where(F.lit(True)).collect() == []
+
+
+def test_publishing_lists_partitions_without_opening_their_files(spark, scratch):
+    # Made-up names with every kind of escape, and a file spoilt on purpose.
+    names = ["a+b", "50%", "%41", "x=y/z", "né e", LONG]
+    write_event_table(spark.createDataFrame([(name, None, "Trace", 2024, 1, 1) for name in names], SCHEMA), f"{scratch}/t")
+    [spoilt] = glob.glob(f"{scratch}/t/application=a+b/*/*/*/*.parquet")
+    with open(spoilt, "wb") as file:
+        file.write(b"not parquet")
+    versions.publish_event_database(spark, f"{scratch}/t", DB, "listed")
+    found = versions.current_folders(spark, DB, "listed").collect()
+    assert {r.application for r in found} == set(names) and {r.n_files for r in found} == {1}
+    other_days = scan_event_table(spark, f"{scratch}/t", dt.date(2024, 1, 2))
+    assert other_days.collect() == []  # conditions on partitions select the files to open
