@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+from eventlake.llm.simhash import link_fingerprints
 from eventlake.llm import collocations, jaccard_join, spelling_variants
 from tests.llm.test_texts import DOCS, documents, odd_texts
 
@@ -132,3 +133,11 @@ def test_collocations(spark, monkeypatch):
     got = [tuple(r) for r in collocations.find_collocations(docs).collect()]
     assert sorted(got) == sorted(collocations_of(rows, 3, 60))
     assert collocations.find_collocations(docs.limit(0)).collect() == []
+
+
+def test_fingerprint_keys_are_not_gathered_to_be_broadcast(spark):
+    prints = spark.createDataFrame([(0,), (1,), (1 << 40,)], "fingerprint long")
+    links = link_fingerprints(prints)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert {frozenset(row) for row in links.collect()} >= {frozenset((0, 1))}
