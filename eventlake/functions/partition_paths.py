@@ -27,7 +27,7 @@ def escape_partition_value(value: Column) -> Column:
     )
 
 
-def _unescape(text: Column) -> Column:
+def unescape(text: Column) -> Column:
     """``text`` with every %XX replaced; a plus sign stays one."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), F.coalesce(decoded, text)).otherwise(text)
@@ -43,14 +43,20 @@ def partition_values(file: Column) -> list[Column]:
 
     ``file`` is a path as ``_metadata.file_path`` gives it, which escapes the folders' names again.
     """
+    application, *days = folder_values(folder_of(file))
+    return [unescape(application).alias("application"), *days]
+
+
+def folder_values(folder: Column) -> list[Column]:
+    """The values of ``partition_values`` from the path of a partition's folder as it is written."""
 
     def value(level: int) -> Column:
-        folder = F.substring_index(F.substring_index(file, "/", -level - 1), "/", 1)
-        return F.nullif(F.substring_index(folder, "=", -1), F.lit(DEFAULT_PARTITION))
+        name = F.substring_index(F.substring_index(folder, "/", -level), "/", 1)
+        return F.nullif(F.substring_index(name, "=", -1), F.lit(DEFAULT_PARTITION))
 
     days = ["timestamp_day", "timestamp_month", "timestamp_year"]
     dates = [value(level).cast("int").alias(name) for level, name in enumerate(days, 1)]
-    return [_unescape(_unescape(value(4))).alias("application"), *reversed(dates)]
+    return [unescape(value(4)).alias("application"), *reversed(dates)]
 
 
 def partition_dir(application: Column, year: Column, month: Column, day: Column) -> Column:

@@ -12,24 +12,27 @@ registrations of earlier versions stay, so readers that began earlier can finish
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.enrich import add_date_parts
 from eventlake.operators.visibility import DEFAULT_PROJECTION, Projection
-from eventlake.functions.partition_paths import folder_of, partition_values
+from eventlake.functions.partition_paths import folder_of, unescape
 from eventlake.schemas import KEYS, OUTPUT_COLUMNS
 from eventlake.sinks.event_table import write_event_table
-from eventlake.sources.event_table import read_event_files, with_full_names
+from eventlake.sources.event_table import with_full_names
+from eventlake.sources.partition_files import listed_folders, read_folders
 
 FILE_BYTES = 128 << 20
 # Names an older writer gave to events without an application.
 MISSING_NAMES = ["None", "nan", ""]
 VERSION_PROPERTY = "eventlake.version"
-FOLDERS_PROPERTY = "eventlake.folders"
+FOLDERS_PROPERTY = "eventlake.partition_folders"
 _ADDED_AT_ONCE = 1_000
+_THREADS = 8
+_FOLDERS_DDL = "application STRING, timestamp_year INT, timestamp_month INT, timestamp_day INT, folder STRING"
 _DDL = (
     "`timestamp` TIMESTAMP, `type` STRING, application STRING, "
     "timestamp_year INT, timestamp_month INT, timestamp_day INT"
@@ -58,36 +61,28 @@ def partition_folders(table: DataFrame) -> DataFrame:
     return (
         files.groupBy(*KEYS, "path")
         .agg(F.first("size").alias("size"))
-        .groupBy(*KEYS, folder_of(F.col("path")).alias("folder"))
+        .groupBy(*KEYS, unescape(folder_of(F.col("path"))).alias("folder"))
         .agg(F.count(F.lit(1)).alias("n_files"), F.sum("size").alias("n_bytes"))
     )
 
 
-def listed_folders(spark: SparkSession, roots: list[str]) -> DataFrame:
-    """KEYS, folder, n_files and n_bytes of every partition under ``roots``, from a list of their files.
-
-    Only files of applications whose names are too long for a folder are opened.
-    """
-    path = F.col("_metadata.file_path")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
-    files = files.select(*partition_values(path), folder_of(path).alias("folder"), F.col("_metadata.file_size").alias("size"))
-    found = files.groupBy(*KEYS, "folder").agg(F.count(F.lit(1)).alias("n_files"), F.sum("size").alias("n_bytes"))
-    names = read_event_files(spark, roots, folder_of(path).alias("folder")).where(F.col("application").startswith("~"))
-    return with_full_names(found.join(names.groupBy("folder").agg(F.max("application_name").alias("application_name")), "folder", "left"))
-
-
 def _register(spark: SparkSession, database: str, name: str, folders: DataFrame) -> str:
     """Create an external table of the given partition ``folders``, under a new name."""
     version = f"`{database}`.`{name}_v{uuid.uuid4().hex[:12]}`"
     partitions = [
-        f"PARTITION ({', '.join(f'{key}={_literal(row[key])}' for key in KEYS)}) LOCATION {_literal(unquote(row.folder))}"
+        f"PARTITION ({', '.join(f'{key}={_literal(row[key])}' for key in KEYS)}) LOCATION {_literal(row.folder)}"
         for row in folders.select(*KEYS, "folder").collect()
     ]
     # The table's own location holds no files; partitions may lie in any folder.
     root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{uuid.uuid4().hex}"
     spark.sql(f"CREATE TABLE {version} ({_DDL}) USING parquet PARTITIONED BY ({', '.join(KEYS)}) LOCATION {_literal(root)}")
-    for start in range(0, len(partitions), _ADDED_AT_ONCE):
+
+    def add(start: int) -> None:
         spark.sql(f"ALTER TABLE {version} ADD {' '.join(partitions[start : start + _ADDED_AT_ONCE])}")
+
+    # Most of the time goes into parsing the statements, which several threads can do at once.
+    with ThreadPoolExecutor(_THREADS) as threads:
+        list(threads.map(add, range(0, len(partitions), _ADDED_AT_ONCE)))
     return version
 
 
@@ -142,14 +137,28 @@ def current_version(spark: SparkSession, database: str, name: str = "events") ->
     return spark.table(_properties(spark, database, name)[VERSION_PROPERTY])
 
 
+def _known_folders(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """KEYS and folder of the partitions that readers of ``<name>_all`` see now."""
+    listed = _properties(spark, database, name).get(FOLDERS_PROPERTY)
+    if listed:
+        return spark.read.schema(_FOLDERS_DDL).parquet(listed)
+    return partition_folders(current_version(spark, database, name)).select(*KEYS, "folder")
+
+
 def current_folders(spark: SparkSession, database: str, name: str = "events") -> DataFrame:
     """KEYS, folder, n_files and n_bytes of the partitions that readers of ``<name>_all`` see now."""
-    listed = _properties(spark, database, name).get(FOLDERS_PROPERTY)
-    known = spark.read.parquet(listed) if listed else None
-    if known is None or known.isEmpty():
-        return partition_folders(current_version(spark, database, name))
+    known = _known_folders(spark, database, name)
     roots = known.select(F.regexp_replace("folder", "(/[^/]*){4}$", "").alias("root")).distinct().collect()
-    return known.join(listed_folders(spark, [unquote(r.root) for r in roots]).drop(*KEYS), "folder")
+    return known.join(listed_folders(spark, [r.root for r in roots]).drop(*KEYS), "folder")
+
+
+def current_rows(spark: SparkSession, database: str, name: str = "events") -> DataFrame:
+    """All rows that readers of ``<name>_all`` see now, from the files of the current version.
+
+    The result stays the same when the table changes later.  It is made for reading the table whole;
+    the views are the better way to a few partitions.
+    """
+    return read_folders(_known_folders(spark, database, name))
 
 
 def published_partitions(spark: SparkSession, database: str, name: str = "events") -> DataFrame:
@@ -171,14 +180,9 @@ def replace_partitions(
     that fails before the switch changes nothing for them.
     """
     write_event_table(rows, folder)
-    before = current_folders(spark, database, name).alias("before")
+    before = _known_folders(spark, database, name).alias("before")
     kept = before.join(gone.alias("gone"), _same_partition("before", "gone"), "left_anti")
-    _switch(spark, database, name, kept.unionByName(listed_folders(spark, [folder])))
-
-
-def _rows_of(spark: SparkSession, database: str, name: str, folders: DataFrame) -> DataFrame:
-    """The rows in the given partition folders, read from these folders alone."""
-    return spark.table(_register(spark, database, f"{name}_part", folders)).select(*OUTPUT_COLUMNS)
+    _switch(spark, database, name, kept.unionByName(listed_folders(spark, [folder]).select(*KEYS, "folder")))
 
 
 def compact_partitions(
@@ -189,7 +193,7 @@ def compact_partitions(
     scattered = found.where(F.col("n_files") > F.ceil(F.col("n_bytes") / file_bytes)).checkpoint()
     if scattered.isEmpty():
         return
-    replace_partitions(spark, database, name, scattered.select(*KEYS), _rows_of(spark, database, name, scattered), folder)
+    replace_partitions(spark, database, name, scattered.select(*KEYS), read_folders(scattered), folder)
 
 
 def repaired(rows: DataFrame) -> DataFrame:
@@ -203,15 +207,14 @@ def repair_partitions(spark: SparkSession, database: str, name: str, folder: str
 
     Only partitions that lose or gain a row are rewritten.
     """
-    table = current_version(spark, database, name)
-    filed = repaired(table.select("timestamp", "application", F.struct(*KEYS).alias("stored")))
+    filed = repaired(current_rows(spark, database, name).select("timestamp", "application", F.struct(*KEYS).alias("stored")))
     moved = filed.select("stored", F.struct(*KEYS).alias("filed")).where("stored <> filed")
     touched = moved.select(F.explode(F.array("stored", "filed")).alias("k")).select("k.*").distinct().checkpoint()
     if touched.isEmpty():
         return
-    folders = current_folders(spark, database, name).alias("all")
+    folders = _known_folders(spark, database, name).alias("all")
     opened = folders.join(touched.alias("touched"), _same_partition("all", "touched"), "left_semi")
-    replace_partitions(spark, database, name, touched, repaired(_rows_of(spark, database, name, opened)), folder)
+    replace_partitions(spark, database, name, touched, repaired(read_folders(opened)), folder)
 
 
 def rebuild_partitions(spark: SparkSession, database: str, name: str, rows: DataFrame, folder: str) -> None:

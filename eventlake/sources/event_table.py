@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from eventlake.functions.partition_paths import partition_values
 from eventlake.schemas import EVENT_TABLE_SCHEMA, KEYS, OUTPUT_COLUMNS
+from eventlake.sources.partition_files import listed_folders, read_folders
 
 
 def stored_date(df: DataFrame):
@@ -72,7 +73,10 @@ def scan_event_table(
     """Read the Parquet event table under ``root`` with its declared types.
 
     The explicit schema keeps application as text ('007' stays '007').  An optional inclusive
-    day range is judged on the stored date parts and prunes partitions.
+    day range is judged on the stored date parts and prunes partitions.  Without one, tasks read
+    all files through Arrow.
     """
+    if from_day is None and to_day is None:
+        return read_folders(listed_folders(spark, [root]))
     df = read_event_files(spark, root)
     return with_full_names(limit_to_days(df, from_day, to_day)).select(*OUTPUT_COLUMNS)

@@ -149,3 +149,13 @@ def test_tasks_hold_a_bounded_part_of_a_file(monkeypatch):
         assert [r["name"] for r in written] == ["a/part-x-0.parquet", "b/part-x-0.parquet"]
         first, second = (pq.ParquetFile(f"{folder}/{r['hidden']}").metadata for r in written)
         assert (first.num_rows, second.num_rows) == (901, 2) and first.num_row_groups > 3
+
+
+def test_stored_history_is_read_from_any_folder(spark, sf0001):
+    """The history table keeps its partition values as columns, whatever folders it lies in."""
+    from eventlake.plans import event_table_jobs
+
+    rows = event_table_jobs.scan_event_table(spark, sf0001)
+    assert _bag(rows) == _bag(_events_table(spark, sf0001))
+    day = event_table_jobs.scan_event_table(spark, sf0001, dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+    assert {(r.timestamp_year, r.timestamp_month) for r in day.collect()} == {(2024, 1)}

@@ -144,3 +144,13 @@ def test_publishing_lists_partitions_without_opening_their_files(spark, scratch)
     assert {r.application for r in found} == set(names) and {r.n_files for r in found} == {1}
     other_days = scan_event_table(spark, f"{scratch}/t", dt.date(2024, 1, 2))
     assert other_days.collect() == []  # conditions on partitions select the files to open
+
+
+def test_the_whole_table_is_read_from_its_folders(spark, published):
+    """Rows read through Arrow equal those of the view, after a change too, whatever the names hold."""
+    # Made-up names with every kind of escape.
+    names = ["a+b", "50%", "%41", "x=y/z", "né e", "application=x", LONG]
+    new = spark.createDataFrame([(name, dt.datetime(2024, 1, 1), "Trace", 2024, 1, 1) for name in names], SCHEMA)
+    versions.rebuild_partitions(spark, DB, "events", new, f"{published}/new")
+    rows = versions.current_rows(spark, DB)
+    assert bag(rows.collect()) == bag(all_rows(spark).collect())
