@@ -125,7 +125,8 @@ def _write_runs(target: str, load: str):
                     writer, current = pq.ParquetWriter(f"{base}/{hidden}", rows.schema, filesystem=filesystem), file
                     written.append((hidden, f"{folder}/part-{load}-{number}.parquet"))
                 held.append(rows.slice(start, end - start))
-                size += held[-1].nbytes
+                # The slice keeps its part of the whole batch in memory, the long file names included.
+                size += batch.slice(start, end - start).nbytes
                 if size > ROW_GROUP_BYTES:
                     flush()
                 start = end

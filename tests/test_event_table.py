@@ -159,3 +159,18 @@ def test_stored_history_is_read_from_any_folder(spark, sf0001):
     assert _bag(rows) == _bag(_events_table(spark, sf0001))
     day = event_table_jobs.scan_event_table(spark, sf0001, dt.date(2024, 1, 1), dt.date(2024, 1, 31))
     assert {(r.timestamp_year, r.timestamp_month) for r in day.collect()} == {(2024, 1)}
+
+
+def test_memory_counts_what_slices_keep(monkeypatch):
+    """Rows held for a file keep their whole batches, so the long file names count as held too."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from eventlake.sinks import event_table
+
+    monkeypatch.setattr(event_table, "ROW_GROUP_BYTES", 50_000)
+    with tempfile.TemporaryDirectory() as folder:
+        batches = [pa.RecordBatch.from_pydict({"type": ["E"] * 100, "_file": ["a" * 200 + "/0"] * 100}) for _ in range(9)]
+        [written] = [row for b in event_table._write_runs(f"file:{folder}", "x")(iter(batches)) for row in b.to_pylist()]
+        file = pq.ParquetFile(f"{folder}/{written['hidden']}").metadata
+        assert file.num_rows == 900 and file.num_row_groups == 3
