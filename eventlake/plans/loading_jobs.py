@@ -9,7 +9,7 @@ from eventlake.operators.recovery import recover_events
 from eventlake.operators.deliveries import accepted, classify_bodies, dedupe_redelivered, quarantined
 from eventlake.operators.enrich import to_table_rows
 from eventlake.functions.bodies import parse_event
-from eventlake.session import configure, path_exists, run_dir
+from eventlake.session import SMALL_FILES_CONF, configure, path_exists, run_dir, session_conf
 from eventlake.sinks.event_table import (
     partition_manifest,
     register_event_table,
@@ -31,7 +31,8 @@ def ingest_landing_area(spark: SparkSession, landing_dir: str, table_root: str,
     """Load a folder of landing files into the partitioned table at ``table_root``; return the table."""
     configure(spark)
     rows = to_table_rows(read_landing_area(spark, landing_dir).drop("batch_key", "is_corrupt"))
-    write_event_table(rows, table_root)
+    with session_conf(spark, SMALL_FILES_CONF):
+        write_event_table(rows, table_root)
     if table_name:
         register_event_table(spark, table_name, table_root)
     return scan_event_table(spark, table_root)

@@ -8,11 +8,25 @@ flagged corrupt.
 
 from __future__ import annotations
 
+import bz2
+import gzip
+import sys
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs as pafs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.bodies import DATA_FIELD, TEXT_FIELDS, TYPED_FIELDS, event_of, needs_types
 from eventlake.schemas import STRICT_JSON
+from eventlake.session import qualified, workspace
+from eventlake.sinks.landing import open_filesystem
+
+# Ship this module's task functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCAN_COLUMNS = ["batch_key", "application", "timestamp", "type", "data", "is_corrupt"]
 
@@ -91,10 +105,27 @@ def read_landing_area(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return scan_payloads(whole_files(spark.read, path))
 
 
+_FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_COMPRESSED = r"\.(gz|bz2|deflate)$"
+
+
+def _unpacked(name: str, content: bytes | None) -> bytes | None:
+    if content is None:
+        return None
+    return {"gz": gzip.decompress, "bz2": bz2.decompress, "deflate": zlib.decompress}[name.rpartition(".")[2]](content)
+
+
 def whole_files(reader, path: str | list[str]) -> DataFrame:
-    """Each file of a batch or stream reader as one row (batch_key, payload)."""
-    files = reader.text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_name").alias("batch_key"), F.col("value").alias("payload"))
+    """Each file of a batch or stream reader as one row (batch_key, payload).
+
+    Files are read as bytes, because Spark's text reader takes milliseconds to open each one.
+    Those named .gz, .bz2 or .deflate are unpacked.
+    """
+    files = reader.format("binaryFile").schema(_FILE_DDL).load(path)
+    named = files.select(F.col("_metadata.file_name").alias("batch_key"), "content")
+    packed = F.col("batch_key").rlike(_COMPRESSED)
+    unpacked = F.udf(_unpacked, "binary", useArrow=False)("batch_key", F.when(packed, F.col("content")))
+    return named.select("batch_key", F.when(packed, unpacked).otherwise(F.col("content")).cast("string").alias("payload"))
 
 
 def landing_inventory(batches: DataFrame) -> DataFrame:
@@ -106,23 +137,29 @@ def landing_inventory(batches: DataFrame) -> DataFrame:
     )
 
 
+_LISTED_AT_ONCE = 10_000
+_LISTED_DDL = "path string, length bigint, modified_ms bigint"
+
+
+def _objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for root in batch.column("root").to_pylist():
+            filesystem, base = open_filesystem(root)
+            found = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+            for start in range(0, len(found), _LISTED_AT_ONCE):
+                files = [f for f in found[start : start + _LISTED_AT_ONCE] if f.is_file and not f.base_name.startswith(("_", "."))]
+                columns = [[f.base_name for f in files], [f.size for f in files], [f.mtime_ns // 1_000_000 for f in files]]
+                arrays = [pa.array(column, kind) for column, kind in zip(columns, [pa.string(), pa.int64(), pa.int64()])]
+                yield pa.RecordBatch.from_arrays(arrays, ["path", "length", "modified_ms"])
+
+
 def list_landing_area(spark: SparkSession, path: str) -> DataFrame:
-    """List the objects of a landing folder with their sizes and times, without reading them.
+    """List the objects a landing folder holds now with their sizes and times, without reading them.
 
     Spark's file listings leave out zero-byte files, which are valid (empty) landing objects,
-    so the folder is listed through the Hadoop filesystem API instead - a metadata listing, as
-    Spark's own file index does on the driver.  Names starting with '_' or '.' are skipped.
+    so a task lists the folder through Arrow.  Names starting with '_' or '.' are skipped.
     """
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = []
-    if fs.exists(folder):
-        listing = fs.listStatusIterator(folder)
-        while listing.hasNext():
-            status = listing.next()
-            name = status.getPath().getName()
-            if status.isFile() and not name.startswith(("_", ".")):
-                entries.append((name, int(status.getLen()), int(status.getModificationTime())))
-    listed = spark.createDataFrame(entries, "path string, length bigint, modified_ms bigint")
-    return listed.select("path", "length", F.timestamp_millis("modified_ms").alias("last_modified"))
+    workspace(spark)
+    folder = spark.createDataFrame([(qualified(spark, path),)], "root string")
+    listed = folder.mapInArrow(_objects, _LISTED_DDL).repartition(4 * spark.sparkContext.defaultParallelism)
+    return listed.select("path", "length", F.timestamp_millis("modified_ms").alias("last_modified")).checkpoint()

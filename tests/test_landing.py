@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import bz2
 import datetime as dt
+import gzip
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -15,7 +18,7 @@ from eventlake.operators.batching import assign_batches, pack_batches
 from eventlake.operators.deliveries import accepted, classify_bodies
 from eventlake.operators.landing_reports import batch_size_distribution, corrupt_landing_report
 from eventlake.sinks.landing import write_landing_batches
-from eventlake.sources.landing import read_landing_area, scan_payloads
+from eventlake.sources.landing import list_landing_area, read_landing_area, scan_payloads
 from eventlake.sources.tables import landing_files, queue_messages
 
 G = '{"application":"a","timestamp":"2024-01-05T10:00:00.123Z","type":"Error","data":{"k":"69"}}'
@@ -241,3 +244,20 @@ def test_few_payloads_reach_a_task_at_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(landing, "write_landing_batches", lambda rows, root: rows.mapInArrow(sizes, "batch_key string"))
     payloads = spark.range(0, 60, 1, 1).select(F.col("id").cast("string").alias("batch_key"), F.expr("repeat('x', 1 << 20)").alias("payload"))
     landing.store_landing_batches(payloads, scratch)
+
+
+def test_landing_folder_is_listed_and_read_whole(spark, scratch):
+    bodies = '[{"application": "é", "type": "Trace"}]'.encode()
+    files = {"a.json": bodies, "b.json.gz": gzip.compress(bodies), "c.json.bz2": bz2.compress(bodies), "empty.json": b"", "_skipped": b"x"}
+    os.mkdir(f"{scratch}/landing")
+    for name, content in files.items():
+        with open(f"{scratch}/landing/{name}", "wb") as out:
+            out.write(content)
+        os.utime(f"{scratch}/landing/{name}", (1_700_000_000, 1_700_000_000))
+    listed = list_landing_area(spark, f"{scratch}/landing")
+    os.remove(f"{scratch}/landing/empty.json")
+    found = {row.path: (row.length, row.seconds) for row in listed.select("*", F.unix_seconds("last_modified").alias("seconds")).collect()}
+    assert found == {name: (len(content), 1_700_000_000) for name, content in files.items() if name != "_skipped"}
+    assert list_landing_area(spark, f"{scratch}/missing").isEmpty()
+    rows = read_landing_area(spark, f"{scratch}/landing").select("batch_key", "application", "is_corrupt").collect()
+    assert sorted(map(tuple, rows)) == [(name, "é", False) for name in ("a.json", "b.json.gz", "c.json.bz2")]

@@ -158,3 +158,13 @@ def test_replayed_micro_batch_replaces_its_output(spark, sf0001, scratch):
     after = sorted(read_ledger(spark, f"{out}/packed", _PACKED).drop("window_start").collect())
     assert before == after
     assert sorted(os.listdir(landing)) == sorted(r.batch_key for r in after)
+
+
+def test_many_small_landing_files_go_to_few_tasks(spark, scratch, monkeypatch):
+    batches = spark.range(600).select(F.format_string("events-%s.json", "id").alias("batch_key"), F.lit('[{"type": "Trace"}]').alias("payload"))
+    write_landing_batches(batches, f"{scratch}/landing").count()
+    tasks = []
+    monkeypatch.setattr(jobs, "write_event_table", lambda rows, root, load: tasks.append(rows.rdd.getNumPartitions()))
+    monkeypatch.setattr(jobs, "scan_event_table", lambda spark, root: None)
+    jobs.ingest_landing_stream(spark, landing_stream(spark, f"{scratch}/landing"), f"{scratch}/table", f"{scratch}/ck")
+    assert tasks and max(tasks) <= spark.sparkContext.defaultParallelism + 1
